@@ -44,7 +44,8 @@ def tables_mid():
 
 @pytest.fixture(scope="session")
 def tables_odd():
-    return str(data_root().parent / "odd") if (data_root().parent / "odd").exists() else None
+    odd = data_root() / "odd"
+    return str(odd) if odd.exists() else None
 
 
 @pytest.fixture()
