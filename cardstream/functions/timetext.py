@@ -20,48 +20,27 @@ MESSAGE_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _EPOCH_NTZ = "timestamp_ntz'1970-01-01 00:00:00'"
 
 
-def _part(text: Column, idx: int) -> Column:
-    return F.regexp_extract(text, TIMESTAMP_PATTERN, idx)
+ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _matches(text: Column) -> Column:
     return F.coalesce(text.rlike(TIMESTAMP_PATTERN), F.lit(False))
 
 
-def _seconds(text: Column) -> Column:
-    secs = _part(text, 6)
-    frac = _part(text, 7)
-    return F.concat(F.when(secs == "", F.lit("00")).otherwise(secs), frac).cast("decimal(8,6)")
-
-
 def wall_clock(text: Column) -> Column:
-    """TIMESTAMP_NTZ of the date and time written in the text, any zone offset dropped."""
-    return F.when(
-        _matches(text),
-        F.try_make_timestamp_ntz(
-            _part(text, 1).cast("int"),
-            _part(text, 2).cast("int"),
-            _part(text, 3).cast("int"),
-            _part(text, 4).cast("int"),
-            _part(text, 5).cast("int"),
-            _seconds(text),
-        ),
-    )
-
-
-def _offset_minutes(text: Column) -> Column:
-    zone = _part(text, 8)
-    sign = F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-    hours = F.substring(zone, 2, 2).cast("int")
-    minutes = F.substring(zone, 5, 2).cast("int")
-    return F.when((zone == "") | (zone == "Z"), F.lit(0)).otherwise(sign * (hours * 60 + minutes))
+    """TIMESTAMP_NTZ of the date and time written in the text, any zone offset dropped.
+
+    The pattern check fixes the accepted shapes; Spark's own cast then reads the text (it
+    drops a zone suffix when casting to TIMESTAMP_NTZ) and rejects dates such as 30 February.
+    """
+    return F.when(_matches(text), text.try_cast("timestamp_ntz"))
 
 
 def event_instant(text: Column) -> Column:
     """TIMESTAMP instant of the text: zoneless text is UTC, an offset shifts it to UTC."""
-    local = wall_clock(text)
-    micros = F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), local)
-    return F.timestamp_micros(micros - _offset_minutes(text).cast("bigint") * F.lit(60_000_000))
+    has_zone = text.rlike(ZONE_SUFFIX)
+    absolute = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(_matches(text), absolute.try_cast("timestamp"))
 
 
 def utc_wall_clock(instant: Column) -> Column:

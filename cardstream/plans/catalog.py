@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cardstream.config import DEFAULT_RULE
 from cardstream.operators import alerts as alert_ops
 from cardstream.operators import codec, ledger as ledger_ops, positions, quality, reports
-from cardstream.plans.ingest import outcome_counts, plan_batch, run_batch
+from cardstream.plans.ingest import outcome_counts, plan_batch, run_batch, stage_inspected
 from cardstream.schema import ALERTS, LEDGER, LEDGER_COLUMNS
 from cardstream.sources.feed import FeedSource, ledger_messages, publish_feed
 from cardstream.sources.store import TableStore, organize_ledger, write_organized
@@ -168,10 +168,17 @@ def publish_ledger_feed(spark, tables_dir):
 # ------------------------------------------------------------------ alerts
 
 
+def _staged_feed(spark, tables_dir, folder):
+    """The checked feed, written once under ``folder`` so every branch reads it back."""
+    return stage_inspected(codec.inspect_messages(_messages(spark, tables_dir)), f"{folder}/staged")
+
+
 def link_alerts(spark, tables_dir):
+    folder = run_folder(spark, "link_alerts")
     messages, ledger = _messages(spark, tables_dir), _ledger(spark, tables_dir)
-    plan = plan_batch(messages, ledger, ledger_ops.greatest_id(ledger), 0, mode="both")
-    store = TableStore(spark, run_folder(spark, "link_alerts"))
+    inspected = _staged_feed(spark, tables_dir, folder)
+    plan = plan_batch(messages, ledger, ledger_ops.greatest_id(ledger), 0, mode="both", inspected=inspected)
+    store = TableStore(spark, folder)
     store.write_batch("rejects", 0, plan.rejects.where(F.col("reject_reason") == "orphan_alert"))
     store.commit(0, {})
     return plan.candidates.select(
@@ -188,7 +195,8 @@ def append_alerts(spark, tables_dir):
 
 def ingest_counts(spark, tables_dir):
     messages, ledger = _messages(spark, tables_dir), _ledger(spark, tables_dir)
-    plan = plan_batch(messages, ledger, 0, 0, mode="both")
+    inspected = _staged_feed(spark, tables_dir, run_folder(spark, "ingest_counts"))
+    plan = plan_batch(messages, ledger, 0, 0, mode="both", inspected=inspected)
     return outcome_counts(plan.outcomes)
 
 

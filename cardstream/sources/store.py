@@ -226,6 +226,25 @@ class TableStore:
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         return hadoop_path.getFileSystem(conf).exists(hadoop_path)
 
+    def write_rows(self, table: str, batch_id: int, rows: DataFrame) -> DataFrame | None:
+        """Write one batch's rows and read them back; keep no folder when there are none.
+
+        Later steps use the written rows instead of recomputing their plan. The folder
+        removed for an empty result is the one this call has just written.
+        """
+        self.write_batch(table, batch_id, rows)
+        written = self.read_batch(table, batch_id)
+        if written.isEmpty():
+            self._remove(self.batch_path(table, batch_id))
+            return None
+        return written
+
+    def _remove(self, path: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        hadoop_path.getFileSystem(conf).delete(hadoop_path, True)
+
     def read_batch(self, table: str, batch_id: int) -> DataFrame:
         schema, by_day = TABLE_LAYOUT[table]
         full = T.StructType(schema.fields + ([T.StructField("day", T.DateType())] if by_day else []))
