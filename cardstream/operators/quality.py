@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardstream.functions import timetext
 from cardstream.operators.codec import POSITION, conformed_fields, inspect_messages
 
 
@@ -53,3 +54,18 @@ def reject_reason_counts(messages: DataFrame) -> DataFrame:
         .groupBy("reject_reason")
         .agg(F.count(F.lit(1)).alias("messages"))
     )
+
+
+def late_arrivals(messages: DataFrame, lateness_minutes: int = 60) -> DataFrame:
+    """Valid messages whose event time is more than ``lateness_minutes`` before log time.
+
+    Per log partition and log day: how many arrived late and the greatest delay in
+    seconds. Reports have no watermark, so this sizes how far back late rows reach.
+    """
+    inspected = inspect_messages(messages).where(F.col("reject_reason").isNull())
+    delay = F.unix_seconds(F.col("log_time")) - F.unix_seconds(F.col("event_time"))
+    late = inspected.where(F.col("event_time").isNotNull() & (delay > F.lit(lateness_minutes * 60)))
+    return late.groupBy("partition", timetext.utc_wall_clock(F.col("log_time")).cast("date").alias("log_day")).agg(
+        F.count(F.lit(1)).alias("late_messages"),
+        F.max(delay).alias("max_delay_seconds"),
+    )

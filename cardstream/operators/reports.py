@@ -384,3 +384,23 @@ def account_transactions(ledger: DataFrame, account: int = 1000001) -> DataFrame
     """
     rows = ledger.where(F.col("account_id") == F.lit(account)).select(*LEDGER_COLUMNS)
     return number_rows(rows, [F.asc("timestamp"), F.asc("transaction_id")], "seq")
+
+
+# ---------------------------------------------------------------- trends
+
+MERCHANT_DAILY_VOLUME_SQL = (
+    f"SELECT merchant, CAST(timestamp AS DATE) AS day, count(*) AS txn_count, "
+    f"{_mean_sql()} AS avg_amount FROM txn_ledger GROUP BY 1, 2"
+)
+
+
+def merchant_daily_volume(ledger: DataFrame) -> DataFrame:
+    """Per exact merchant string and event day: transactions and rounded mean amount.
+
+    On the organised store ``day`` is the partition column, so a day range prunes folders.
+    """
+    days = ledger if "day" in ledger.columns else ledger.withColumn("day", F.col("timestamp").cast("date"))
+    return days.groupBy("merchant", "day").agg(
+        F.count(F.lit(1)).alias("txn_count"),
+        money.rounded_mean(money.exact_sum(F.col("amount")), F.count("amount")).alias("avg_amount"),
+    )

@@ -215,6 +215,14 @@ def feed_totals(spark, tables_dir):
     )
 
 
+def merchant_daily_volume(spark, tables_dir):
+    return reports.merchant_daily_volume(_ledger(spark, tables_dir))
+
+
+def late_arrivals(spark, tables_dir):
+    return quality.late_arrivals(_messages(spark, tables_dir))
+
+
 def alert_reconciliation(spark, tables_dir):
     return reports.alert_reconciliation(_alerts(spark, tables_dir), _ledger(spark, tables_dir))
 

@@ -182,3 +182,21 @@ def test_ingest_counts_laws(spark, feed):
     assert r["alert_candidates"] == len(links)
     assert r["alerts_linked"] == sum(v[3] for v in links.values())
     assert r["alerts_orphan"] == sum(not v[3] for v in links.values())
+
+
+def test_late_arrivals(spark, feed):
+    tables, rows, _ = feed
+    want = defaultdict(lambda: [0, 0])
+    for m in rows:
+        if bf.reject_reason(m["value"]) is not None:
+            continue
+        event = bf.event_time(bf.decode(m["value"])[0]["timestamp"])
+        log = m["log_time"].replace(tzinfo=None)
+        delay = int(log.timestamp() // 1) - int(event.timestamp() // 1)
+        if delay > 3600:
+            key = (m["partition"], log.date())
+            want[key][0] += 1
+            want[key][1] = max(want[key][1], delay)
+    got = {(r["partition"], r["log_day"]): [r["late_messages"], r["max_delay_seconds"]]
+           for r in catalog.late_arrivals(spark, tables).collect()}
+    assert got == dict(want)

@@ -28,6 +28,7 @@ CASES = {
     "recent_transactions": (catalog.recent_transactions, reports.RECENT_TRANSACTIONS_SQL),
     "latest_alerts": (catalog.latest_alerts, reports.LATEST_ALERTS_SQL),
     "account_transactions": (catalog.account_transactions, reports.account_transactions_sql()),
+    "merchant_daily_volume": (catalog.merchant_daily_volume, reports.MERCHANT_DAILY_VOLUME_SQL),
     "feed_bounds": (catalog.feed_bounds, positions.FEED_BOUNDS_SQL),
     "committed_positions": (catalog.committed_positions, positions.COMMITTED_POSITIONS_SQL),
     "consumer_lag": (catalog.consumer_lag, positions.CONSUMER_LAG_SQL),
