@@ -17,6 +17,10 @@ def number_rows(
     session's shuffle partitions by default), tagged with their task and rank inside it,
     and shifted by the row counts of the earlier tasks. Only one count per task is
     broadcast, so no task ever holds more than its own range, even for a hot key.
+
+    The tagged rows are checkpointed to the session's checkpoint folder before they are
+    counted: range bounds come from sampling, and two evaluations could otherwise cut the
+    ranges differently. The checkpoint also survives the loss of an executor.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -25,6 +29,7 @@ def number_rows(
         .sortWithinPartitions(*order)
         .withColumn("_row_tag", F.monotonically_increasing_id())
         .withColumn("_task", F.shiftright("_row_tag", _ROW_BITS))
+        .checkpoint(eager=True)
     )
     per_task = tagged.groupBy("_task").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
