@@ -109,13 +109,11 @@ ALERT_SHARE_SQL = (
 
 def alert_share(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
     """Stored alerts per ledger transaction; may exceed 1, null without transactions."""
-    transactions = ledger.select(F.count(F.lit(1))).scalar()
-    stored_alerts = alerts.select(F.count(F.lit(1))).scalar()
-    one = ledger.sparkSession.range(1)
-    return one.select(
-        transactions.alias("transactions"),
-        stored_alerts.alias("alerts"),
-        F.try_divide(stored_alerts.cast("double"), transactions.cast("double")).alias("share"),
+    counts = ledger.agg(F.count(F.lit(1)).alias("transactions")).select(
+        "transactions", alerts.select(F.count(F.lit(1))).scalar().alias("alerts")
+    )
+    return counts.withColumn(
+        "share", F.try_divide(F.col("alerts").cast("double"), F.col("transactions").cast("double"))
     )
 
 
@@ -133,13 +131,10 @@ def dashboard_stats(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_transactions"),
         money.rounded_mean(money.exact_sum(F.col("amount")), F.count("amount")).alias("avg_amount"),
     )
-    fraud_alerts = alerts.select(F.count(F.lit(1))).scalar()
-    return ledger_stats.select(
-        "total_transactions",
-        fraud_alerts.alias("fraud_alerts"),
-        "avg_amount",
-        status_colour(fraud_alerts).alias("alert_status"),
+    with_alerts = ledger_stats.select(
+        "total_transactions", alerts.select(F.count(F.lit(1))).scalar().alias("fraud_alerts"), "avg_amount"
     )
+    return with_alerts.withColumn("alert_status", status_colour(F.col("fraud_alerts")))
 
 
 # ---------------------------------------------------------------- series
