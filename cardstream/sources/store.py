@@ -34,6 +34,12 @@ OUTCOMES = T.StructType(
         T.StructField("alert_outcome", T.StringType()),
     ]
 )
+POSITIONS = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("next_offset", T.LongType()),
+    ]
+)
 MARKER = T.StructType(
     [
         T.StructField("received", T.LongType()),
@@ -55,6 +61,7 @@ TABLE_LAYOUT = {
     "alerts": (STORED_ALERTS, False),
     "rejects": (REJECTS, False),
     "outcomes": (OUTCOMES, False),
+    "positions": (POSITIONS, False),
 }
 
 
@@ -194,6 +201,28 @@ class TableStore:
     def outcomes(self) -> DataFrame:
         return self._committed_rows("outcomes").select(*OUTCOMES.fieldNames())
 
+    def positions(self) -> DataFrame:
+        """Per log partition, the next offset to read: one past the greatest stored offset.
+
+        Positions are written by each batch just before its commit marker, so they only
+        ever cover messages whose rows are already stored.
+        """
+        return self._committed_rows("positions").groupBy("partition").agg(
+            F.max("next_offset").alias("next_offset")
+        )
+
+    def kafka_starting_offsets(self, topic: str) -> str | None:
+        """``startingOffsets`` JSON resuming a topic after the stored batches, if any.
+
+        One row per log partition is collected, bounded by the topic's partition count.
+        """
+        import json
+
+        rows = self.positions().collect()
+        if not rows:
+            return None
+        return json.dumps({topic: {str(r["partition"]): int(r["next_offset"]) for r in rows}})
+
     def max_ids(self) -> tuple[int, int]:
         """Greatest ledger and alert ids so far: from the newest marker, else the bases."""
         markers = self.markers()

@@ -164,3 +164,36 @@ def test_live_series_trailing_hour(spark, tables_small):
     series = catalog.live_last_hour_series(spark, tables_small).collect()
     assert {r["series"] for r in series} <= {"transactions", "fraud_alerts"}
     assert all(r["count"] > 0 for r in series)
+
+
+def test_stream_restart_after_failure_between_writes(spark, tables_small, scratch, monkeypatch):
+    msgs = read_table(spark, tables_small, "txn_messages")
+    ledger = read_table(spark, tables_small, "txn_ledger")
+    alerts = read_table(spark, tables_small, "alert_log")
+    source = FeedSource(kind="files", path=tables_small, file_glob="txn_messages.parquet")
+    store = TableStore(spark, os.path.join(scratch, "store"), ledger, alerts)
+    checkpoint = os.path.join(scratch, "ckpt")
+    original = TableStore.write_rows
+
+    def fail_on_alerts(self, table, batch_id, rows):
+        if table == "alerts":
+            raise RuntimeError("simulated loss between the ledger and alert writes")
+        return original(self, table, batch_id, rows)
+
+    monkeypatch.setattr(TableStore, "write_rows", fail_on_alerts)
+    query = jobs.stream_pipeline(spark, source, store, checkpoint, trigger=ONCE)
+    with pytest.raises(Exception):
+        query.awaitTermination()
+    assert store.markers() == {}
+    monkeypatch.setattr(TableStore, "write_rows", original)
+    jobs.stream_pipeline(spark, source, store, checkpoint, trigger=ONCE).awaitTermination()
+
+    clean = TableStore(spark, os.path.join(scratch, "clean"), ledger, alerts)
+    run_batch(clean, msgs, 0)
+    for table in ("inserted", "appended_alerts", "rejects", "outcomes"):
+        a = sorted(tuple(r) for r in getattr(clean, table)().collect())
+        b = sorted(tuple(r) for r in getattr(store, table)().collect())
+        assert a == b, table
+    ends = {r["partition"]: r["end"] for r in catalog.feed_bounds(spark, tables_small).collect()}
+    assert {r["partition"]: r["next_offset"] for r in store.positions().collect()} == ends
+    assert '"transactions"' in store.kafka_starting_offsets("transactions")
