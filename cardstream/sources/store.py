@@ -261,12 +261,21 @@ class TableStore:
         Later steps use the written rows instead of recomputing their plan. The folder
         removed for an empty result is the one this call has just written.
         """
+        written, _ = self.write_rows_with_max(table, batch_id, rows, None)
+        return written
+
+    def write_rows_with_max(
+        self, table: str, batch_id: int, rows: DataFrame, column: str | None
+    ) -> tuple[DataFrame | None, int | None]:
+        """As ``write_rows``, also returning the greatest ``column`` value (one scan)."""
         self.write_batch(table, batch_id, rows)
         written = self.read_batch(table, batch_id)
-        if written.isEmpty():
+        top = F.max(column) if column else F.lit(None)
+        count, greatest = written.agg(F.count(F.lit(1)), top).first()
+        if count == 0:
             self._remove(self.batch_path(table, batch_id))
-            return None
-        return written
+            return None, None
+        return written, greatest
 
     def _remove(self, path: str) -> None:
         jvm = self.spark.sparkContext._jvm

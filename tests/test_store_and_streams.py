@@ -173,19 +173,19 @@ def test_stream_restart_after_failure_between_writes(spark, tables_small, scratc
     source = FeedSource(kind="files", path=tables_small, file_glob="txn_messages.parquet")
     store = TableStore(spark, os.path.join(scratch, "store"), ledger, alerts)
     checkpoint = os.path.join(scratch, "ckpt")
-    original = TableStore.write_rows
+    original = TableStore.write_rows_with_max
 
-    def fail_on_alerts(self, table, batch_id, rows):
+    def fail_on_alerts(self, table, batch_id, rows, column):
         if table == "alerts":
             raise RuntimeError("simulated loss between the ledger and alert writes")
-        return original(self, table, batch_id, rows)
+        return original(self, table, batch_id, rows, column)
 
-    monkeypatch.setattr(TableStore, "write_rows", fail_on_alerts)
+    monkeypatch.setattr(TableStore, "write_rows_with_max", fail_on_alerts)
     query = jobs.stream_pipeline(spark, source, store, checkpoint, trigger=ONCE)
     with pytest.raises(Exception):
         query.awaitTermination()
     assert store.markers() == {}
-    monkeypatch.setattr(TableStore, "write_rows", original)
+    monkeypatch.setattr(TableStore, "write_rows_with_max", original)
     jobs.stream_pipeline(spark, source, store, checkpoint, trigger=ONCE).awaitTermination()
 
     clean = TableStore(spark, os.path.join(scratch, "clean"), ledger, alerts)
