@@ -156,9 +156,10 @@ class TableStore:
 
     # ------------------------------------------------------------ reads
 
-    def _committed_rows(self, table: str) -> DataFrame:
+    def _committed_rows(self, table: str, batch_ids=None) -> DataFrame:
         schema, by_day = TABLE_LAYOUT[table]
-        batches = sorted(self.markers())
+        committed = self.markers()
+        batches = sorted(b for b in (committed if batch_ids is None else batch_ids) if b in committed)
         full = T.StructType(
             schema.fields
             + [T.StructField("batch_id", T.LongType())]
@@ -173,6 +174,15 @@ class TableStore:
             self.spark.read.schema(full).option("basePath", self.path(table)).parquet(*paths)
         )
 
+    def batch_rows(self, table: str, batch_ids) -> DataFrame:
+        """Rows that the given committed batches wrote to ``table`` (store columns only)."""
+        schema, _ = TABLE_LAYOUT[table]
+        return self._committed_rows(table, batch_ids).select(*schema.fieldNames())
+
+    def refresh(self) -> None:
+        """Forget cached markers so batches committed by another query become visible."""
+        self._markers = None
+
     def inserted(self) -> DataFrame:
         """Ledger rows this store inserted, with their source positions."""
         return self._committed_rows("ledger").select(*STORED_LEDGER.fieldNames())

@@ -40,7 +40,18 @@ class SnapshotTable:
 
     def latest(self) -> DataFrame:
         """The newest committed result; empty before the first batch commits."""
-        batches = self._committed()
+        return self.latest_before(None)
+
+    def latest_before(self, batch_id: int | None) -> DataFrame | None:
+        """The newest result committed by a batch before ``batch_id`` (any, when None).
+
+        A replayed batch starts from the state its first attempt started from, so merging
+        its rows again never counts them twice. Empty before the first commit.
+        """
+        batches = [b for b in self._committed() if batch_id is None or b < batch_id]
         if not batches:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/batch_id={batches[-1]}")
+
+    def has_any_before(self, batch_id: int) -> bool:
+        return any(b < batch_id for b in self._committed())

@@ -197,3 +197,41 @@ def test_stream_restart_after_failure_between_writes(spark, tables_small, scratc
     ends = {r["partition"]: r["end"] for r in catalog.feed_bounds(spark, tables_small).collect()}
     assert {r["partition"]: r["next_offset"] for r in store.positions().collect()} == ends
     assert '"transactions"' in store.kafka_starting_offsets("transactions")
+
+
+def _rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_store_dashboard_follows_committed_batches(spark, tables_small, scratch):
+    from cardstream.operators import reports
+    from cardstream.streaming.dashboard import stream_store_dashboard
+
+    msgs = read_table(spark, tables_small, "txn_messages")
+    feed_dir = os.path.join(scratch, "log")
+    store = TableStore(spark, os.path.join(scratch, "store"),
+                       read_table(spark, tables_small, "txn_ledger"), read_table(spark, tables_small, "alert_log"))
+    source = FeedSource(kind="files", path=feed_dir, max_files_per_trigger=1)
+
+    def ingest(lo, hi):
+        msgs.where(F.col("partition").between(lo, hi)).coalesce(1).write.mode("append").parquet(feed_dir)
+        jobs.stream_pipeline(spark, source, store, os.path.join(scratch, "ckpt"), trigger=ONCE).awaitTermination()
+
+    def check(dashboard):
+        store.refresh()
+        assert _rows(dashboard.stats()) == _rows(reports.dashboard_stats(store.ledger(), store.alerts()))
+        assert _rows(dashboard.transactions_per_minute()) == _rows(reports.transactions_per_minute(store.ledger(), None))
+        assert _rows(dashboard.alerts_per_minute()) == _rows(reports.alerts_per_minute(store.alerts(), None))
+        assert _rows(dashboard.recent_transactions()) == _rows(reports.recent_transactions(store.ledger()))
+        assert _rows(dashboard.merchant_ranking()) == _rows(reports.rank_merchants(store.ledger()))
+
+    ingest(0, 2)
+    ingest(3, 4)
+    root, ckpt = os.path.join(scratch, "dash"), os.path.join(scratch, "dash-ckpt")
+    dashboard, query = stream_store_dashboard(spark, store, root, ckpt, trigger=ONCE)
+    query.awaitTermination()
+    check(dashboard)
+    ingest(5, 7)
+    dashboard, query = stream_store_dashboard(spark, store, root, ckpt, trigger=ONCE)
+    query.awaitTermination()
+    check(dashboard)
