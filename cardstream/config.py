@@ -6,6 +6,8 @@ import datetime as dt
 from dataclasses import dataclass
 from decimal import Decimal
 
+from cardstream.schema import ALERT_REASON_MAX_CHARS
+
 
 def float_label(x: float) -> str:
     """Shortest decimal text of a float with at least one fractional digit: 4000.0, 2500.5."""
@@ -24,6 +26,11 @@ class AlertRule:
     threshold: float = 3000.0
     high: float = 4000.0
 
+    def __post_init__(self):
+        for label in (self.high_label, self.low_label):
+            if len(label) > ALERT_REASON_MAX_CHARS:
+                raise ValueError(f"alert reason longer than {ALERT_REASON_MAX_CHARS} characters: {label}")
+
     @property
     def high_label(self) -> str:
         return f"High value transaction > {float_label(self.high)}"

@@ -48,11 +48,6 @@ def utc_wall_clock(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH_NTZ))
 
 
-def utc_instant(wall: Column) -> Column:
-    """TIMESTAMP instant of a UTC wall-clock TIMESTAMP_NTZ."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), wall))
-
-
 def minute_of(ts: Column) -> Column:
     """Start of the minute holding ``ts``, same type, no zone shift."""
     return F.window(ts, "1 minute").start

@@ -123,8 +123,3 @@ def id_collisions(valid: DataFrame, ledger: DataFrame) -> DataFrame:
         F.col("variants").cast("bigint"),
         F.coalesce("in_ledger", F.lit(False)).alias("in_ledger"),
     )
-
-
-def merge_ledger(ledger: DataFrame, inserted: DataFrame) -> DataFrame:
-    """The ledger after an insert-only merge: stored rows unchanged plus the inserted rows."""
-    return ledger.select(*LEDGER_COLUMNS).unionByName(inserted.select(*LEDGER_COLUMNS))

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 import brute_force as bf
+from cardstream.operators import codec
 from cardstream.plans import catalog
 from cardstream.sources.tables import read_table
 
@@ -72,6 +73,7 @@ def test_check_constraints_and_counts(spark, feed):
             expected[reason] += 1
     counts = {r["reject_reason"]: r["messages"] for r in catalog.reject_reason_counts(spark, tables).collect()}
     assert counts == dict(expected)
+    assert set(counts) <= set(codec.REJECT_REASONS)
     rejected = catalog.rejected_messages(spark, tables).collect()
     assert len(rejected) == sum(expected.values())
     assert all(bf.reject_reason(r["value"]) == r["reject_reason"] for r in rejected)
