@@ -59,3 +59,23 @@ class ReportRange:
 DEFAULT_RANGE = ReportRange()
 DEFAULT_AS_OF = dt.datetime(2025, 2, 2, 18, 0, 0)
 REFRESH_EVERY = "10 seconds"
+
+
+def scale_settings(input_bytes: int, cores: int, partition_bytes: int = 256 * 2**20) -> dict[str, str]:
+    """Spark settings sized for a job reading ``input_bytes`` on ``cores`` executor cores.
+
+    Shuffles get enough partitions that each holds about ``partition_bytes`` (at least two
+    per core), AQE coalesces small ones and splits skewed join partitions at run time, and
+    broadcasts stay below a fixed size whatever the data grows to.
+    """
+    partitions = max(2 * cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(min(partition_bytes, 512 * 2**20)),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 2**20),
+        "spark.sql.files.maxRecordsPerFile": "5000000",
+    }

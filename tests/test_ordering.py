@@ -35,3 +35,13 @@ def test_row_ids_ignore_task_layout(spark):
     for p in range(4):
         ids = [a[(p, 1000 * p + o * 3)] for o in range(50)]
         assert ids == sorted(ids)
+
+
+def test_scale_settings():
+    from cardstream.config import scale_settings
+
+    small = scale_settings(10 * 2**20, cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    big = scale_settings(100 * 2**40, cores=8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 * 2**20)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
