@@ -235,3 +235,26 @@ def test_store_dashboard_follows_committed_batches(spark, tables_small, scratch)
     dashboard, query = stream_store_dashboard(spark, store, root, ckpt, trigger=ONCE)
     query.awaitTermination()
     check(dashboard)
+
+
+@pytest.mark.parametrize("start", ["latest", "earliest"])
+def test_resume_stream_matches_batch(spark, tables_small, scratch, start):
+    from cardstream.operators import positions
+
+    msgs = read_table(spark, tables_small, "txn_messages")
+    commits = read_table(spark, tables_small, "offset_commits")
+    source = FeedSource(kind="files", path=tables_small, file_glob="txn_messages.parquet")
+    out = os.path.join(scratch, f"resumed-{start}")
+    query = (
+        jobs.resume_stream(spark, source, commits, "ledger-loader", start)
+        .writeStream.format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", out + "-ckpt")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    got = sorted((r["partition"], r["offset"]) for r in spark.read.parquet(out).collect())
+    want = sorted((r["partition"], r["offset"])
+                  for r in positions.resume_feed(msgs, commits, "ledger-loader", start).collect())
+    assert got == want
