@@ -46,14 +46,16 @@ def spread(messages: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer tasks than cores before the CPU-heavy decode.
 
     A large log already arrives in many splits and is left alone; a small file (or a
-    single-partition micro-batch) is redistributed so decoding uses every core.
+    single-partition micro-batch) is redistributed so decoding uses every core. Rows are
+    hashed on their log position, which is unique, so the spread is even and a retried
+    task gets the same rows without sorting them first.
     """
     if messages.isStreaming:
         return messages
     cores = messages.sparkSession.sparkContext.defaultParallelism
     if messages._jdf.rdd().getNumPartitions() >= cores:
         return messages
-    return messages.repartition(cores)
+    return messages.repartition(cores, *POSITION)
 
 
 def inspect_messages(messages: DataFrame) -> DataFrame:

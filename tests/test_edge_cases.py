@@ -178,3 +178,20 @@ def test_no_python_udf_in_plans(spark):
     for df in (plan.outcomes, plan.ledger_rows, plan.alert_rows):
         text = df._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_trailing_hour_series_edges(spark):
+    from cardstream.streaming.jobs import live_last_hour_series
+
+    as_of = dt.datetime(2025, 2, 2, 18, 0, 0)
+    times = [as_of - dt.timedelta(hours=1), as_of - dt.timedelta(hours=1, microseconds=1),
+             as_of, as_of + dt.timedelta(microseconds=1), dt.datetime(2025, 2, 2, 17, 30, 5)]
+    ledger = spark.createDataFrame([(t,) for t in times], "timestamp timestamp_ntz")
+    alerts = spark.createDataFrame([(as_of,), (None,)], "alert_timestamp timestamp_ntz")
+    got = sorted(tuple(r) for r in live_last_hour_series(ledger, alerts, as_of).collect())
+    assert got == [
+        ("fraud_alerts", dt.datetime(2025, 2, 2, 18, 0), 1),
+        ("transactions", dt.datetime(2025, 2, 2, 17, 0), 1),
+        ("transactions", dt.datetime(2025, 2, 2, 17, 30), 1),
+        ("transactions", dt.datetime(2025, 2, 2, 18, 0), 1),
+    ]
