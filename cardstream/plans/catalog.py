@@ -231,6 +231,7 @@ def alert_reconciliation(spark, tables_dir):
 
 
 def dashboard_refresh(spark, tables_dir):
+    """The stat row of a refresh; ``plans.dashboard.dashboard_panels`` gives all six panels."""
     return reports.dashboard_stats(_ledger(spark, tables_dir), _alerts(spark, tables_dir))
 
 

@@ -258,3 +258,26 @@ def test_resume_stream_matches_batch(spark, tables_small, scratch, start):
     want = sorted((r["partition"], r["offset"])
                   for r in positions.resume_feed(msgs, commits, "ledger-loader", start).collect())
     assert got == want
+
+
+def test_progress_reports_received_messages(spark, tables_small, scratch):
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    source = FeedSource(kind="files", path=tables_small, file_glob="txn_messages.parquet")
+    query = jobs.stream_ledger(spark, source, store, os.path.join(scratch, "ckpt"), trigger=ONCE)
+    query.awaitTermination()
+    observed = [p.observedMetrics.get("received_messages") for p in query.recentProgress]
+    received = sum(m["received"] for m in observed if m is not None)
+    assert received == read_table(spark, tables_small, "txn_messages").count()
+
+
+def test_dashboard_panels(spark, tables_small):
+    import datetime as dt
+
+    from cardstream.plans.dashboard import dashboard_panels
+
+    ledger = read_table(spark, tables_small, "txn_ledger")
+    alerts = read_table(spark, tables_small, "alert_log")
+    panels = dashboard_panels(ledger, alerts, as_of=dt.datetime(2025, 2, 2, 18, 0))
+    assert panels.stats.first()["total_transactions"] == ledger.count()
+    assert panels.recent_transactions.count() == 20
+    assert all(r["transactions"] > 0 for r in panels.transactions_per_minute.collect())
