@@ -157,22 +157,25 @@ class TableStore:
     # ------------------------------------------------------------ reads
 
     def _committed_rows(self, table: str, batch_ids=None) -> DataFrame:
+        """Rows of committed batches: one listing of the table, pruned on ``batch_id``.
+
+        Folders of batches without a marker are listed but never read.
+        """
         schema, by_day = TABLE_LAYOUT[table]
         committed = self.markers()
-        batches = sorted(b for b in (committed if batch_ids is None else batch_ids) if b in committed)
+        wanted = committed if batch_ids is None else [b for b in batch_ids if b in committed]
         full = T.StructType(
             schema.fields
             + [T.StructField("batch_id", T.LongType())]
             + ([T.StructField("day", T.DateType())] if by_day else [])
         )
-        if not batches:
+        if not wanted:
             return self.spark.createDataFrame([], full)
-        paths = [self.batch_path(table, b) for b in batches if self._has_folder(table, b)]
-        if not paths:
+        try:
+            rows = self.spark.read.schema(full).parquet(self.path(table))
+        except AnalysisException:
             return self.spark.createDataFrame([], full)
-        return (
-            self.spark.read.schema(full).option("basePath", self.path(table)).parquet(*paths)
-        )
+        return rows.where(F.col("batch_id").isin(sorted(wanted)))
 
     def batch_rows(self, table: str, batch_ids) -> DataFrame:
         """Rows that the given committed batches wrote to ``table`` (store columns only)."""
@@ -258,13 +261,6 @@ class TableStore:
         else:
             out.write.mode("overwrite").parquet(target)
 
-    def _has_folder(self, table: str, batch_id: int) -> bool:
-        """A committed batch may have written no rows (and so no folder) for a table."""
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.batch_path(table, batch_id))
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        return hadoop_path.getFileSystem(conf).exists(hadoop_path)
-
     def write_rows(self, table: str, batch_id: int, rows: DataFrame) -> DataFrame | None:
         """Write one batch's rows and read them back; keep no folder when there are none.
 
