@@ -57,17 +57,21 @@ def greatest_id(table: DataFrame) -> Column:
     return table.select(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()
 
 
-def assign_row_ids(rows: DataFrame, after: Column | int) -> DataFrame:
+def assign_row_ids(rows: DataFrame, after: Column | int, positions: DataFrame | None = None) -> DataFrame:
     """Add ``id``: unique, above ``after``, increasing with offset within a log partition.
 
     ``id = after + 1 + (offset - first_offset[p]) * P + slot[p]`` where P is the number of
-    log partitions in ``rows`` and ``slot`` the partition's rank among them. Only a per-
-    partition summary (one row per log partition) is broadcast; no global window or sort
-    over the rows is needed and the result does not depend on task layout. Gaps appear where
-    messages were rejected or deduplicated.
+    log partitions and ``slot`` the partition's rank among them. ``positions`` gives the
+    ``(partition, offset)`` pairs of the whole batch (by default ``rows`` itself); any set
+    covering the rows' partitions whose least offsets do not exceed theirs keeps ids unique
+    and ordered. Taking it from the batch's log positions avoids evaluating ``rows`` twice.
+    Only a per-partition summary (one row per log partition) is broadcast; no global window
+    or sort over the rows is needed and the result does not depend on task layout. Gaps
+    appear where messages were rejected or deduplicated.
     """
     after_col = after if isinstance(after, Column) else F.lit(after).cast("bigint")
-    bounds = rows.groupBy("partition").agg(F.min("offset").alias("_first_offset"))
+    source = rows if positions is None else positions
+    bounds = source.groupBy("partition").agg(F.min("offset").alias("_first_offset"))
     slots = Window.orderBy("partition")
     bounds = bounds.select(
         "partition",
@@ -93,13 +97,15 @@ def stamp_audit(rows: DataFrame, clock: Column, columns=("created_at", "updated_
     return rows.withColumns({name: clock for name in columns})
 
 
-def ledger_rows(new_rows: DataFrame, after: Column | int) -> DataFrame:
+def ledger_rows(
+    new_rows: DataFrame, after: Column | int, positions: DataFrame | None = None
+) -> DataFrame:
     """Ledger-shaped rows for new transactions, with source positions kept.
 
     Ids follow ``assign_row_ids``; ``created_at`` and ``updated_at`` are the message's log
     time as UTC wall-clock time (nothing is ever updated, so they stay equal).
     """
-    with_ids = assign_row_ids(new_rows, after)
+    with_ids = assign_row_ids(new_rows, after, positions)
     stamped = stamp_audit(with_ids, timetext.utc_wall_clock(F.col("log_time")))
     return stamped.select(*LEDGER_COLUMNS, *POSITION)
 

@@ -130,7 +130,8 @@ def new_transactions(spark, tables_dir):
 def assign_row_ids(spark, tables_dir):
     ledger = _ledger(spark, tables_dir)
     new = new_transactions(spark, tables_dir)
-    with_ids = ledger_ops.assign_row_ids(new, ledger_ops.greatest_id(ledger))
+    log_positions = _messages(spark, tables_dir).select("partition", "offset")
+    with_ids = ledger_ops.assign_row_ids(new, ledger_ops.greatest_id(ledger), log_positions)
     return with_ids.select("transaction_id", "partition", "offset", "id")
 
 
