@@ -74,22 +74,27 @@ ONCE = {"availableNow": True}
 
 
 def decode_transactions(spark, tables_dir):
+    """Every message's seven payload fields by log position, with a corrupt flag."""
     return codec.decode_transactions(_messages(spark, tables_dir))
 
 
 def with_event_time(spark, tables_dir):
+    """Decoded messages plus the event time read from the timestamp text as a UTC instant."""
     return codec.with_event_time(_messages(spark, tables_dir))
 
 
 def require_keys(spark, tables_dir):
+    """For every message, the required keys its JSON object lacks (null if not an object)."""
     return codec.require_keys(_messages(spark, tables_dir))
 
 
 def conform_types(spark, tables_dir):
+    """Payload objects with amounts rounded to cents and timestamps as wall-clock time."""
     return codec.conform_types(_messages(spark, tables_dir))
 
 
 def check_constraints(spark, tables_dir):
+    """For every message, whether the ledger accepts it and the first failing check."""
     return quality.check_constraints(_messages(spark, tables_dir))
 
 
@@ -103,14 +108,17 @@ def rejected_messages(spark, tables_dir):
 
 
 def valid_transactions(spark, tables_dir):
+    """Messages that pass every ledger check, in stored types, repeats kept."""
     return quality.valid_transactions(_messages(spark, tables_dir))
 
 
 def reject_reason_counts(spark, tables_dir):
+    """Number of rejected messages per first failing check."""
     return quality.reject_reason_counts(_messages(spark, tables_dir))
 
 
 def above_threshold(spark, tables_dir):
+    """Messages whose JSON-number amount is strictly above the alert threshold."""
     inspected = codec.inspect_messages(_messages(spark, tables_dir))
     return alert_ops.above_threshold(inspected, DEFAULT_RULE.threshold)
 
@@ -119,15 +127,18 @@ def above_threshold(spark, tables_dir):
 
 
 def first_arrival(spark, tables_dir):
+    """For each transaction id, the first valid message by (partition, offset)."""
     return ledger_ops.first_arrival(quality.valid_transactions(_messages(spark, tables_dir)))
 
 
 def new_transactions(spark, tables_dir):
+    """First arrivals whose id is not in the stored ledger, whatever its date."""
     first = ledger_ops.first_arrival(quality.valid_transactions(_messages(spark, tables_dir)))
     return ledger_ops.new_transactions(first, _ledger(spark, tables_dir))
 
 
 def assign_row_ids(spark, tables_dir):
+    """New transactions with fresh ledger ids above every stored id."""
     ledger = _ledger(spark, tables_dir)
     new = new_transactions(spark, tables_dir)
     log_positions = _messages(spark, tables_dir).select("partition", "offset")
@@ -136,6 +147,7 @@ def assign_row_ids(spark, tables_dir):
 
 
 def id_collisions(spark, tables_dir):
+    """Ids carried by two or more valid messages, their variants, and whether stored."""
     valid = quality.valid_transactions(_messages(spark, tables_dir))
     return ledger_ops.id_collisions(valid, _ledger(spark, tables_dir))
 
@@ -155,6 +167,7 @@ def organize_ledger_query(spark, tables_dir):
 
 
 def encode_transactions(spark, tables_dir):
+    """Each stored ledger row as one JSON transaction message text."""
     return codec.encode_transactions(_ledger(spark, tables_dir))
 
 
@@ -175,6 +188,7 @@ def _staged_feed(spark, tables_dir, folder):
 
 
 def link_alerts(spark, tables_dir):
+    """Alert candidates of the whole feed, each marked linked or orphan; orphans are quarantined."""
     folder = run_folder(spark, "link_alerts")
     messages, ledger = _messages(spark, tables_dir), _ledger(spark, tables_dir)
     inspected = _staged_feed(spark, tables_dir, folder)
@@ -195,6 +209,7 @@ def append_alerts(spark, tables_dir):
 
 
 def ingest_counts(spark, tables_dir):
+    """One row accounting for every message of the feed taken as one batch."""
     messages, ledger = _messages(spark, tables_dir), _ledger(spark, tables_dir)
     inspected = _staged_feed(spark, tables_dir, run_folder(spark, "ingest_counts"))
     plan = plan_batch(messages, ledger, 0, 0, mode="both", inspected=inspected)
@@ -217,14 +232,17 @@ def feed_totals(spark, tables_dir):
 
 
 def merchant_daily_volume(spark, tables_dir):
+    """Transactions and rounded mean amount per merchant and event day."""
     return reports.merchant_daily_volume(_ledger(spark, tables_dir))
 
 
 def late_arrivals(spark, tables_dir):
+    """Per log partition and day, valid messages over an hour late and the worst delay."""
     return quality.late_arrivals(_messages(spark, tables_dir))
 
 
 def alert_reconciliation(spark, tables_dir):
+    """Alert log audit against the ledger: orphans, repeats, amount mismatches."""
     return reports.alert_reconciliation(_alerts(spark, tables_dir), _ledger(spark, tables_dir))
 
 
@@ -237,78 +255,97 @@ def dashboard_refresh(spark, tables_dir):
 
 
 def transaction_count(spark, tables_dir):
+    """Number of ledger transactions over all history."""
     return reports.transaction_count(_ledger(spark, tables_dir))
 
 
 def alert_count(spark, tables_dir):
+    """Number of stored alerts, repeats included."""
     return reports.alert_count(_alerts(spark, tables_dir))
 
 
 def average_amount(spark, tables_dir):
+    """Exact mean ledger amount rounded once to cents."""
     return reports.average_amount(_ledger(spark, tables_dir))
 
 
 def ledger_span(spark, tables_dir):
+    """Ledger row count with the earliest and latest event time."""
     return reports.ledger_span(_ledger(spark, tables_dir))
 
 
 def transactions_per_minute(spark, tables_dir):
+    """Ledger transactions per event-time minute in the default report range."""
     return reports.transactions_per_minute(_ledger(spark, tables_dir))
 
 
 def transactions_per_second(spark, tables_dir):
+    """Ledger transactions per event-time second in the default report range."""
     return reports.transactions_per_second(_ledger(spark, tables_dir))
 
 
 def alerts_per_minute(spark, tables_dir):
+    """Stored alerts per insert-time minute in the default report range."""
     return reports.alerts_per_minute(_alerts(spark, tables_dir))
 
 
 def transactions_last_hour(spark, tables_dir):
+    """Per-minute ledger transactions over the hour before the default moment."""
     return reports.transactions_last_hour(_ledger(spark, tables_dir))
 
 
 def alerts_last_hour(spark, tables_dir):
+    """Per-minute stored alerts over the hour before the default moment."""
     return reports.alerts_last_hour(_alerts(spark, tables_dir))
 
 
 def in_time_range(spark, tables_dir):
+    """Ledger rows whose event time lies in the default report range, ends included."""
     return reports.in_time_range(_ledger(spark, tables_dir)).select(*LEDGER_COLUMNS)
 
 
 def merchant_stats(spark, tables_dir):
+    """Transaction count and rounded mean amount per exact merchant string."""
     return reports.merchant_stats(_ledger(spark, tables_dir))
 
 
 def rank_merchants(spark, tables_dir):
+    """All merchants ranked by transaction count, then name."""
     return reports.rank_merchants(_ledger(spark, tables_dir))
 
 
 def merchant_share(spark, tables_dir):
+    """Each merchant's share of ledger transactions."""
     return reports.merchant_share(_ledger(spark, tables_dir))
 
 
 def alert_share(spark, tables_dir):
+    """Stored alerts per ledger transaction."""
     return reports.alert_share(_ledger(spark, tables_dir), _alerts(spark, tables_dir))
 
 
 def alert_status(spark, tables_dir):
+    """Alert count and the alert panel colour."""
     return reports.alert_status(_alerts(spark, tables_dir))
 
 
 def alert_tier_counts(spark, tables_dir):
+    """Stored alerts per reason label and their share."""
     return reports.alert_tier_counts(_alerts(spark, tables_dir))
 
 
 def recent_transactions(spark, tables_dir):
+    """The 20 newest ledger transactions by event time with their position."""
     return reports.recent_transactions(_ledger(spark, tables_dir))
 
 
 def latest_alerts(spark, tables_dir):
+    """The 10 most recently inserted alerts with their position."""
     return reports.latest_alerts(_alerts(spark, tables_dir))
 
 
 def account_transactions(spark, tables_dir):
+    """All transactions of the settlement account 1000001 in event-time order."""
     return reports.account_transactions(_ledger(spark, tables_dir))
 
 
@@ -316,18 +353,22 @@ def account_transactions(spark, tables_dir):
 
 
 def feed_bounds(spark, tables_dir):
+    """Per log partition: earliest and end offsets, message count and log-time span."""
     return positions.feed_bounds(_messages(spark, tables_dir))
 
 
 def committed_positions(spark, tables_dir):
+    """Each consumer group's latest saved position per log partition."""
     return positions.committed_positions(_commits(spark, tables_dir))
 
 
 def consumer_lag(spark, tables_dir):
+    """Messages each consumer group has not yet read, per log partition."""
     return positions.consumer_lag(_messages(spark, tables_dir), _commits(spark, tables_dir))
 
 
 def resume_feed(spark, tables_dir):
+    """Log rows the ledger loader group still has to read (latest start policy)."""
     return positions.resume_feed(_messages(spark, tables_dir), _commits(spark, tables_dir))
 
 
@@ -361,15 +402,20 @@ def stream_ingest_progress(spark, tables_dir):
     """Run both paths over the log, one file per trigger; returns per-batch counts."""
     root = run_folder(spark, "stream_ingest_progress")
     store = _store(spark, tables_dir, f"{root}/store")
-    feed = FeedSource(kind="files", path=tables_dir, file_glob="txn_messages.parquet", max_files_per_trigger=1)
+    feed = FeedSource(
+        kind="files", path=tables_dir, file_glob="txn_messages.parquet", max_files_per_trigger=1
+    )
     _await(jobs.stream_ingest(spark, feed, store, f"{root}/checkpoint", "both", trigger=ONCE))
     return store.progress()
 
 
 def preview_feed(spark, tables_dir):
-    """Run the preview job over the log; returns every decoded row it printed."""
+    """Run the preview job over the log; returns every decoded row (it prints 20 per batch)."""
     root = run_folder(spark, "preview_feed")
-    _await(jobs.preview_feed(spark, _feed(tables_dir), f"{root}/checkpoint", keep_path=f"{root}/rows", trigger=ONCE))
+    query = jobs.preview_feed(
+        spark, _feed(tables_dir), f"{root}/checkpoint", keep_path=f"{root}/rows", trigger=ONCE
+    )
+    _await(query)
     rows = spark.read.parquet(f"{root}/rows")
     return rows.select(*jobs.PREVIEW_SCHEMA.fieldNames())
 
@@ -390,30 +436,35 @@ def _snapshot_run(spark, job, schema, start) -> DataFrame:
 
 
 def stream_transactions_per_minute(spark, tables_dir):
+    """Per-minute ledger counts kept current by a stream over the ledger table."""
     stream = _ledger_stream(spark, tables_dir)
     return _snapshot_run(spark, "stream_transactions_per_minute", jobs.SERIES_SCHEMA["transactions"],
                          lambda t, c: jobs.stream_transactions_per_minute(stream, t, c, ONCE))
 
 
 def stream_alerts_per_minute(spark, tables_dir):
+    """Per-minute alert counts kept current by a stream over the alert log."""
     stream = _alert_stream(spark, tables_dir)
     return _snapshot_run(spark, "stream_alerts_per_minute", jobs.SERIES_SCHEMA["fraud_alerts"],
                          lambda t, c: jobs.stream_alerts_per_minute(stream, t, c, ONCE))
 
 
 def stream_totals(spark, tables_dir):
+    """Stat panels and alert colour kept current by streams over both tables."""
     ledger, alerts = _ledger_stream(spark, tables_dir), _alert_stream(spark, tables_dir)
     return _snapshot_run(spark, "stream_totals", jobs.TOTALS_SCHEMA,
                          lambda t, c: jobs.stream_totals(ledger, alerts, t, c, ONCE))
 
 
 def stream_recent_transactions(spark, tables_dir):
+    """The 20 newest ledger rows kept current by a stream over the ledger."""
     stream = _ledger_stream(spark, tables_dir)
     return _snapshot_run(spark, "stream_recent_transactions", jobs.RECENT_SCHEMA,
                          lambda t, c: jobs.stream_recent_transactions(stream, t, c, 20, ONCE))
 
 
 def stream_merchant_ranking(spark, tables_dir):
+    """Merchant ranking kept current by a stream over the ledger."""
     stream = _ledger_stream(spark, tables_dir)
     return _snapshot_run(spark, "stream_merchant_ranking", jobs.RANKING_SCHEMA,
                          lambda t, c: jobs.stream_merchant_ranking(stream, t, c, ONCE))
