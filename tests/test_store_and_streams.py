@@ -9,7 +9,8 @@ import brute_force as bf
 from cardstream.operators import codec
 from cardstream.plans import catalog
 from cardstream.plans.ingest import plan_batch, run_batch
-from cardstream.schema import MESSAGE_FIELDS
+from cardstream.operators.ordering import top_rows
+from cardstream.schema import LEDGER, MESSAGE_FIELDS
 from cardstream.sources.feed import FeedSource, ledger_messages, publish_feed
 from cardstream.sources.store import TableStore
 from cardstream.sources.tables import read_table
@@ -281,3 +282,20 @@ def test_dashboard_panels(spark, tables_small):
     assert panels.stats.first()["total_transactions"] == ledger.count()
     assert panels.recent_transactions.count() == 20
     assert all(r["transactions"] > 0 for r in panels.transactions_per_minute.collect())
+
+
+def test_recent_rows_replay_does_not_duplicate(spark, tables_small, scratch):
+    from cardstream.operators import reports
+    from cardstream.streaming.snapshots import SnapshotTable
+
+    table = SnapshotTable(spark, os.path.join(scratch, "recent"), jobs.RECENT_SCHEMA)
+    ledger = read_table(spark, tables_small, "txn_ledger")
+    stream = jobs.read_table_stream(spark, tables_small, LEDGER, "txn_ledger.parquet")
+    jobs.stream_recent_transactions(stream, table, os.path.join(scratch, "ckpt"), trigger=ONCE).awaitTermination()
+    # Replaying batch 0 by hand, as a restart after a failed commit would.
+    batch = ledger.select(*reports.MESSAGE_COLUMNS_TIMESTAMP_LAST)
+    kept = table.latest_before(0).drop("position")
+    table.write(top_rows(kept.unionByName(batch), reports.recent_order(), 20), 0)
+    got = table.latest().collect()
+    assert len({r["transaction_id"] for r in got}) == len(got) == 20
+    assert sorted(tuple(r) for r in got) == sorted(tuple(r) for r in reports.recent_transactions(ledger).collect())
