@@ -56,28 +56,22 @@ def committed_positions(commits: DataFrame) -> DataFrame:
 def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Messages each group has not read yet, per partition present in the log.
 
-    The positions table has one row per (group, partition), so it is broadcast to every log
-    task; the log itself is aggregated map-side per (group, partition) before any shuffle.
+    Every log row meets its partition's saved positions (one row per group, broadcast), and
+    one aggregation per (group, partition) yields both the unread count and the partition's
+    end offset, so the log and the commits are each read once and pairs with nothing unread
+    still appear with lag 0. The log is combined map-side before any shuffle.
     """
-    positions = committed_positions(commits).select("group_id", "partition", "committed_offset")
-    unread = (
+    saved = committed_positions(commits).select("group_id", "partition", "committed_offset")
+    return (
         messages.select("partition", "offset")
-        .join(F.broadcast(positions), "partition")
-        .where(F.col("offset") >= F.col("committed_offset"))
+        .join(F.broadcast(saved), "partition")
         .groupBy("group_id", "partition")
-        .agg(F.count(F.lit(1)).alias("lag"))
-    )
-    ends = feed_bounds(messages).select("partition", "end")
-    return (
-        positions.join(ends, "partition")
-        .join(unread, ["group_id", "partition"], "left")
-        .select(
-            "group_id",
-            "partition",
-            "committed_offset",
-            "end",
-            F.coalesce("lag", F.lit(0)).cast("bigint").alias("lag"),
+        .agg(
+            F.max("committed_offset").alias("committed_offset"),
+            (F.max("offset") + 1).alias("end"),
+            F.count_if(F.col("offset") >= F.col("committed_offset")).alias("lag"),
         )
+        .select("group_id", "partition", "committed_offset", "end", F.col("lag").cast("bigint"))
     )
 
 
