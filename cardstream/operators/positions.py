@@ -97,13 +97,21 @@ def resume_positions(messages: DataFrame, commits: DataFrame, group: str, start:
 def resume_feed(
     messages: DataFrame, commits: DataFrame, group: str = "ledger-loader", start: str = "latest"
 ) -> DataFrame:
-    """Log rows the group still has to read: offsets at or above its resume position."""
-    points = resume_positions(messages, commits, group, start)
-    return (
-        messages.join(F.broadcast(points), "partition")
-        .where(F.col("offset") >= F.col("resume_offset"))
-        .select("partition", "offset", "log_time", "value")
+    """Log rows the group still has to read: offsets at or above its saved position.
+
+    The group's positions (one row per log partition) are broadcast and the log is read
+    once: under ``latest`` a partition without a commit gives nothing (inner join), under
+    ``earliest`` it gives every row (left join).
+    """
+    if start not in START_POLICIES:
+        raise ValueError(f"start policy must be one of {START_POLICIES}, got {start!r}")
+    saved = committed_positions(commits.where(F.col("group_id") == F.lit(group))).select(
+        "partition", "committed_offset"
     )
+    how = "inner" if start == "latest" else "left"
+    joined = messages.join(F.broadcast(saved), "partition", how)
+    keep = F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset"))
+    return joined.where(keep).select("partition", "offset", "log_time", "value")
 
 
 def resume_feed_sql(group: str = "ledger-loader", start: str = "latest") -> str:
