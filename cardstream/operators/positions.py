@@ -53,6 +53,15 @@ def committed_positions(commits: DataFrame) -> DataFrame:
     )
 
 
+def latest_offsets(commits: DataFrame) -> DataFrame:
+    """Each group's saved offset per partition, as ``committed_positions`` picks it, without
+    carrying the other commit columns through the aggregation."""
+    latest = F.max(F.struct("commit_time", "committed_offset")).alias("_latest")
+    return commits.groupBy("group_id", "partition").agg(latest).select(
+        "group_id", "partition", F.col("_latest.committed_offset").alias("committed_offset")
+    )
+
+
 def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Messages each group has not read yet, per partition present in the log.
 
@@ -61,7 +70,7 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     end offset, so the log and the commits are each read once and pairs with nothing unread
     still appear with lag 0. The log is combined map-side before any shuffle.
     """
-    saved = committed_positions(commits).select("group_id", "partition", "committed_offset")
+    saved = latest_offsets(commits)
     return (
         messages.select("partition", "offset")
         .join(F.broadcast(saved), "partition")
@@ -105,7 +114,7 @@ def resume_feed(
     """
     if start not in START_POLICIES:
         raise ValueError(f"start policy must be one of {START_POLICIES}, got {start!r}")
-    saved = committed_positions(commits.where(F.col("group_id") == F.lit(group))).select(
+    saved = latest_offsets(commits.where(F.col("group_id") == F.lit(group))).select(
         "partition", "committed_offset"
     )
     how = "inner" if start == "latest" else "left"
