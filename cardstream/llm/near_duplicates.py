@@ -5,6 +5,7 @@ Equal sets are one node from the start. The join then has two steps.
 1. Grouping, over all nodes. The shingles of a set are dealt to parts by their hash. Two similar
    sets differ in few shingles, and there are more parts than that, so at least one part is equal
    in both. Sets with an equal part meet in one group; nothing similar is ever kept apart.
+   Shingles that very many texts use are set aside first, so that a common passage ties nothing.
 2. The join, within each group. Shingles are ordered by rarity and index lists are cut into blocks
    by set size and position, so that whole blocks are skipped whose sets cannot reach the needed
    overlap. Relations between sets save further work: sets that are known to be connected are not
@@ -32,6 +33,11 @@ SIMILAR = 80
 #: Up to this many grouped sets, their ids are sent to all tasks; beyond it, tables are joined.
 BROADCAST_SETS = 3_000_000
 
+#: Parts that a task gathers before it sends them on.
+_HELD_PARTS = 500_000
+#: Counters in each row for finding common shingles.
+_COUNTERS = 1 << 18
+
 #: Sets are dealt to parts by size class; classes grow by half.
 _CLASSES = [1, 2]
 while _CLASSES[-1] < 1 << 40:
@@ -50,9 +56,15 @@ def _set_hash(shingles: np.ndarray) -> int:
     return int(one.view(np.int64)[0])
 
 
-def part_hashes(shingles: np.ndarray, similar: int) -> np.ndarray:
-    """Hashes of a set's parts. Any two sets of at least the given similarity share one."""
+def part_hashes(shingles: np.ndarray, similar: int, common: np.ndarray | None = None) -> np.ndarray:
+    """Hashes of a set's parts. Any two sets of at least the given similarity share one.
+
+    Shingles flagged in ``common`` are set aside in both sets alike, which never adds a difference.
+    A set that mostly consists of them would have too many empty parts. It is dealt whole instead,
+    and so is any set similar to it; then parts of a single shingle are left out where possible.
+    """
     found, n = [], len(shingles)
+    rare = shingles if common is None else shingles[~_is_common(shingles, common)]
     size_class = int(np.searchsorted(_CLASS_STARTS, n, side="right")) - 1
     # The larger set of a pair decides how many parts there are, so a set also serves the class above.
     while _CLASSES[size_class] * similar <= n * 100:
@@ -60,17 +72,66 @@ def part_hashes(shingles: np.ndarray, similar: int) -> np.ndarray:
         differing = 2 * largest - 2 * _needed(largest, largest, similar)
         spare = 2 + differing // 8
         parts = differing + 1 + spare
-        place = (shingles >> np.uint64(20)) % np.uint64(parts)
-        sums = np.zeros(parts, np.uint64)
-        np.add.at(sums, place, text_arrays.mix(shingles + np.uint64(size_class)))
-        full = np.bincount(place, minlength=parts) > 0
-        hashes = text_arrays.mix(sums + np.arange(parts, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        # Two sets with more than the spare number of empty parts may have only empty ones in common.
-        found.append(hashes if parts - full.sum() > spare else hashes[full])
+        for kind, values in enumerate((rare, shingles)):
+            place = (values >> np.uint64(20)) % np.uint64(parts)
+            sums = np.zeros(parts, np.uint64)
+            np.add.at(sums, place, text_arrays.mix(values + np.uint64(2 * size_class + kind)))
+            counts = np.bincount(place, minlength=parts)
+            hashes = text_arrays.mix(sums + np.arange(parts, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+            # As many parts as the spare ones may be left out: one more than that is equal.
+            left_out = [counts < least for least in (2, 1)[1 - kind :] if np.count_nonzero(counts < least) <= spare]
+            if left_out:
+                found.append(hashes[~left_out[0]])
+                break
+            if kind:
+                found.append(hashes)
         size_class += 1
     return np.concatenate(found)
 
 
+def _is_common(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
+    low = (shingles % np.uint64(_COUNTERS)).astype(np.int64)
+    high = (shingles >> np.uint64(40)).astype(np.int64) % _COUNTERS
+    return common[0][low] & common[1][high]
+
+
+def common_shingles(docs: DataFrame, text: str, words: int) -> np.ndarray:
+    """Flags for shingles that stand out by their use in all documents.
+
+    Uses are counted in two rows of counters, whose number does not grow with the corpus. A shingle
+    is common if both of its counters are far above the usual ones.
+    """
+    slices = 64
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((2, _COUNTERS), np.int64)
+        for batch in batches:
+            for texts in text_arrays.chunks(batch.column(0), lower=True):
+                sets = np.concatenate(text_arrays.shingle_sets(texts, words))
+                totals[0] += np.bincount((sets % np.uint64(_COUNTERS)).astype(np.int64), minlength=_COUNTERS)
+                totals[1] += np.bincount((sets >> np.uint64(40)).astype(np.int64) % _COUNTERS, minlength=_COUNTERS)
+        parts = [x.tobytes() for x in totals.reshape(slices, -1)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(slices), pa.int32()), pa.array(parts)], names=["slice", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for k, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                sums[k] = sums.get(k, 0) + np.frombuffer(counts, np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(sums, pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())], names=["slice", "counts"]
+        )
+
+    schema = "slice int, counts binary"
+    added = docs.select(text).mapInArrow(count, schema).repartition("slice").mapInArrow(add, schema).collect()
+    totals = np.zeros((slices, 2 * _COUNTERS // slices), np.int64)
+    for r in added:
+        totals[r["slice"]] = np.frombuffer(r["counts"], np.int64)
+    usual = np.median(totals)
+    spread = 1.5 * np.median(np.abs(totals - usual)) + 1
+    return (totals > usual + 8 * spread + 8).reshape(2, _COUNTERS)
+
+
 def _star(parts: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct parts, the least node of each, and each row's place among the parts."""
     values, place = np.unique(parts, return_inverse=True)
@@ -86,29 +147,33 @@ def _links(nodes: np.ndarray, least: np.ndarray) -> np.ndarray:
 
 def _group_links(docs: DataFrame, text: str, words: int, similar: int) -> DataFrame:
     """Links (``node``, ``least``) that bring all sets with an equal part into one component."""
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, text, words))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts, nodes = [], []
+            parts, nodes, held = [], [], 0
             for texts in text_arrays.chunks(batch.column(0), lower=True):
                 for shingles in text_arrays.shingle_sets(texts, words):
                     if len(shingles):
-                        parts.append(part_hashes(shingles, similar))
+                        parts.append(part_hashes(shingles, similar, common.value))
                         nodes.append(np.full(len(parts[-1]), _set_hash(shingles)))
-            if not parts:
-                continue
-            # Sets that meet within the batch are tied together here, so that a part which very many
-            # texts share is sent on once for each batch.
-            values, least, place = _star(np.concatenate(parts), np.concatenate(nodes))
-            links = _links(np.concatenate(nodes), least[place])
-            ties = text_arrays.mix(links[:, 0].view(np.uint64) + text_arrays.mix(links[:, 1].view(np.uint64)))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.concatenate([values, ties, ties]).view(np.int64)),
-                    pa.array(np.concatenate([least, links[:, 0], links[:, 1]])),
-                ],
-                names=["part", "node"],
-            )
+                        held += len(parts[-1])
+                if held >= _HELD_PARTS:
+                    yield tied(parts, nodes)
+                    parts, nodes, held = [], [], 0
+            if parts:
+                yield tied(parts, nodes)
+
+    def tied(parts: list[np.ndarray], nodes: list[np.ndarray]) -> pa.RecordBatch:
+        # Sets that meet here are tied together at once, so that a part which very many texts share
+        # is sent on once for each such batch.
+        every = np.concatenate(nodes)
+        values, least, place = _star(np.concatenate(parts), every)
+        links = _links(every, least[place])
+        ties = text_arrays.mix(links[:, 0].view(np.uint64) + text_arrays.mix(links[:, 1].view(np.uint64)))
+        sent = np.concatenate([values, ties, ties]).view(np.int64)
+        ends = np.concatenate([least, links[:, 0], links[:, 1]])
+        return pa.RecordBatch.from_arrays([pa.array(sent), pa.array(ends)], names=["part", "node"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_part, last_node = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -148,7 +213,9 @@ def join_sets(sets: list[np.ndarray], similar: int) -> list[int]:
     everything, uses = np.unique(np.concatenate(sets), return_counts=True)
     rarity = np.empty(len(everything), np.int64)
     rarity[np.argsort(uses, kind="stable")] = np.arange(len(everything))
-    ranked = [np.sort(rarity[np.searchsorted(everything, sets[k])]) for k in order]
+    ranked = [np.sort(rarity[np.searchsorted(everything, sets[k])]).astype(np.int32) for k in order]
+    # Shingles of a single set come first in every order; they only count for positions.
+    lone = int(np.count_nonzero(uses == 1))
     joined = _Joined(len(sets))
     # shingle -> (set size, position) -> component when listed -> sets
     lists: dict = defaultdict(lambda: defaultdict(lambda: defaultdict(list)))
@@ -162,7 +229,8 @@ def join_sets(sets: list[np.ndarray], similar: int) -> list[int]:
         n = len(shingles)
         mine, twin = answers[k], None
         probed = n - _needed_at_least(n, similar) + 1
-        for position, shingle in enumerate(shingles[:probed].tolist()):
+        shared = int(np.searchsorted(shingles, lone))
+        for position, shingle in enumerate(shingles[shared:probed].tolist(), shared):
             for (size, other_position), block in lists.get(shingle, {}).items():
                 needed = _needed(n, size, similar)
                 if size * 100 < similar * n or min(n - position, size - other_position) < needed:
@@ -186,7 +254,7 @@ def join_sets(sets: list[np.ndarray], similar: int) -> list[int]:
                             if twin is None:
                                 twin = (other, n - common, size - common)
                             break
-        for position, shingle in enumerate(shingles[: n - _needed(n, n, similar) + 1].tolist()):
+        for position, shingle in enumerate(shingles[shared : n - _needed(n, n, similar) + 1].tolist(), shared):
             lists[shingle][n, position][joined.root(k)].append(k)
     found = [0] * len(sets)
     for k, place in enumerate(order):

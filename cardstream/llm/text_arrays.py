@@ -16,7 +16,7 @@ import pyarrow as pa
 
 #: Texts are handled in chunks of about this many bytes, so a task's memory does not depend
 #: on how many rows a batch holds. A longer text is a chunk of its own.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
