@@ -60,8 +60,9 @@ def part_hashes(shingles: np.ndarray, similar: int, common: np.ndarray | None =
     """Hashes of a set's parts. Any two sets of at least the given similarity share one.
 
     Shingles flagged in ``common`` are set aside in both sets alike, which never adds a difference.
-    A set that mostly consists of them would have too many empty parts. It is dealt whole instead,
-    and so is any set similar to it; then parts of a single shingle are left out where possible.
+    A set that mostly consists of them has too many empty parts. It is dealt whole as well, as a
+    similar set may have none but empty ones in common with it; then parts of a single shingle are
+    left out where possible.
     """
     found, n = [], len(shingles)
     rare = shingles if common is None else shingles[~_is_common(shingles, common)]
@@ -83,8 +84,7 @@ def part_hashes(shingles: np.ndarray, similar: int, common: np.ndarray | None =
             if left_out:
                 found.append(hashes[~left_out[0]])
                 break
-            if kind:
-                found.append(hashes)
+            found.append(hashes if kind else hashes[counts > 0])
         size_class += 1
     return np.concatenate(found)
 
