@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardstream.llm import text_arrays
-from cardstream.llm.batches import add_text_columns
+from cardstream.llm.batches import add_text_columns, saved
 from cardstream.llm.components import components
 
 SHINGLE_WORDS = 5
@@ -56,22 +56,24 @@ def _set_hash(shingles: np.ndarray) -> int:
     return int(one.view(np.int64)[0])
 
 
-def part_hashes(shingles: np.ndarray, similar: int, common: np.ndarray | None = None) -> np.ndarray:
-    """Hashes of a set's parts. Any two sets of at least the given similarity share one.
+def part_hashes(
+    shingles: np.ndarray, similar: int, common: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a set's parts, and their weights. Similar sets share parts of at least weight 1.
 
     Shingles flagged in ``common`` are set aside in both sets alike, which never adds a difference.
     A set that mostly consists of them has too many empty parts. It is dealt whole as well, as a
     similar set may have none but empty ones in common with it; then parts of a single shingle are
     left out where possible.
     """
-    found, n = [], len(shingles)
+    found, weights, n = [], [], len(shingles)
     rare = shingles if common is None else shingles[~_is_common(shingles, common)]
     size_class = int(np.searchsorted(_CLASS_STARTS, n, side="right")) - 1
     # The larger set of a pair decides how many parts there are, so a set also serves the class above.
     while _CLASSES[size_class] * similar <= n * 100:
         largest = _CLASSES[size_class + 1] - 1
         differing = 2 * largest - 2 * _needed(largest, largest, similar)
-        spare = 2 + differing // 8
+        spare = 2 + differing // 5
         parts = differing + 1 + spare
         for kind, values in enumerate((rare, shingles)):
             place = (values >> np.uint64(20)) % np.uint64(parts)
@@ -81,12 +83,14 @@ def part_hashes(shingles: np.ndarray, similar: int, common: np.ndarray | None =
             hashes = text_arrays.mix(sums + np.arange(parts, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
             # As many parts as the spare ones may be left out: one more than that is equal.
             left_out = [counts < least for least in (2, 1)[1 - kind :] if np.count_nonzero(counts < least) <= spare]
+            kept = hashes[~left_out[0]] if left_out else hashes if kind else hashes[counts > 0]
+            surely_shared = 1 + spare - np.count_nonzero(left_out[0]) if left_out else 1
+            found.append(kept)
+            weights.append(np.full(len(kept), 1 / surely_shared))
             if left_out:
-                found.append(hashes[~left_out[0]])
                 break
-            found.append(hashes if kind else hashes[counts > 0])
         size_class += 1
-    return np.concatenate(found)
+    return np.concatenate(found), np.concatenate(weights)
 
 
 def _is_common(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
@@ -132,62 +136,86 @@ def common_shingles(docs: DataFrame, text: str, words: int) -> np.ndarray:
     return (totals > usual + 8 * spread + 8).reshape(2, _COUNTERS)
 
 
-def _star(parts: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct parts, the least node of each, and each row's place among the parts."""
-    values, place = np.unique(parts, return_inverse=True)
-    least = np.full(len(values), np.iinfo(np.int64).max)
-    np.minimum.at(least, place, nodes)
-    return values, least, place
-
-
-def _links(nodes: np.ndarray, least: np.ndarray) -> np.ndarray:
-    pairs = np.stack([nodes, least], axis=1)[nodes != least]
-    return np.unique(pairs, axis=0)
-
-
 def _group_links(docs: DataFrame, text: str, words: int, similar: int) -> DataFrame:
-    """Links (``node``, ``least``) that bring all sets with an equal part into one component."""
+    """Links (``node``, ``least``) that bring all similar sets into one component.
+
+    Texts that merely quote the same passage also have some equal parts. A set whose parts shared
+    with any other weigh less than 1 is similar to none and is left out before groups are formed.
+    """
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, text, words))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts, nodes, held = [], [], 0
+            dealt, nodes, held = [], [], 0
             for texts in text_arrays.chunks(batch.column(0), lower=True):
                 for shingles in text_arrays.shingle_sets(texts, words):
                     if len(shingles):
-                        parts.append(part_hashes(shingles, similar, common.value))
-                        nodes.append(np.full(len(parts[-1]), _set_hash(shingles)))
-                        held += len(parts[-1])
+                        dealt.append(part_hashes(shingles, similar, common.value))
+                        nodes.append(np.full(len(dealt[-1][0]), _set_hash(shingles)))
+                        held += len(nodes[-1])
                 if held >= _HELD_PARTS:
-                    yield tied(parts, nodes)
-                    parts, nodes, held = [], [], 0
-            if parts:
-                yield tied(parts, nodes)
-
-    def tied(parts: list[np.ndarray], nodes: list[np.ndarray]) -> pa.RecordBatch:
-        # Sets that meet here are tied together at once, so that a part which very many texts share
-        # is sent on once for each such batch.
-        every = np.concatenate(nodes)
-        values, least, place = _star(np.concatenate(parts), every)
-        links = _links(every, least[place])
-        ties = text_arrays.mix(links[:, 0].view(np.uint64) + text_arrays.mix(links[:, 1].view(np.uint64)))
-        sent = np.concatenate([values, ties, ties]).view(np.int64)
-        ends = np.concatenate([least, links[:, 0], links[:, 1]])
-        return pa.RecordBatch.from_arrays([pa.array(sent), pa.array(ends)], names=["part", "node"])
-
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_part, last_node = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
-            parts = np.concatenate([last_part, batch.column(0).to_numpy()])
-            nodes = np.concatenate([last_node, batch.column(1).to_numpy()])
-            begins = np.flatnonzero(np.concatenate(([True], parts[1:] != parts[:-1])))
-            least = np.minimum.reduceat(nodes, begins)
-            links = _links(nodes, np.repeat(least, np.diff(np.append(begins, len(parts)))))
-            last_part, last_node = parts[-1:], least[-1:]
-            yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["node", "least"])
-
-    dealt = docs.select(text).mapInArrow(deal, "part long, node long")
-    return dealt.repartition("part").sortWithinPartitions("part").mapInArrow(meet, "node long, least long")
+                    yield _tied(dealt, nodes)
+                    dealt, nodes, held = [], [], 0
+            if dealt:
+                yield _tied(dealt, nodes)
+
+    rows = "part long, node long, weight double"
+    dealt = docs.select(text).mapInArrow(deal, rows)
+    shared = saved(dealt.repartition("part").sortWithinPartitions("part").mapInArrow(_shared_parts, rows))
+    similar_sets = shared.groupBy("node").agg(F.sum("weight").alias("total")).where("total > 0.999").select("node")
+    left = shared.select("part", "node").join(similar_sets, "node")
+    least = left.groupBy("part").agg(F.min("node").alias("least"))
+    return left.join(least, "part").select("node", "least").distinct()
+
+
+def _batch(parts: np.ndarray, nodes: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(parts), pa.array(nodes), pa.array(weights)], names=["part", "node", "weight"])
+
+
+def _tied(dealt: list[tuple[np.ndarray, np.ndarray]], nodes: list[np.ndarray]) -> pa.RecordBatch:
+    """Rows of part, set and weight to send on.
+
+    Copies of a set are sent once. Where a part is shared by many sets that met here, only the two
+    with the least hashes go on with it; each other set is tied to the least one by a part of their
+    own, which carries the weight of all that the set shares here.
+    """
+    parts, weights, every = (np.concatenate(x) for x in ([d[0] for d in dealt], [d[1] for d in dealt], nodes))
+    order = np.lexsort((every, parts))
+    parts, weights, every = parts[order], weights[order], every[order]
+    new = np.concatenate(([True], (parts[1:] != parts[:-1]) | (every[1:] != every[:-1])))
+    parts, weights, every = parts[new], weights[new], every[new]
+    begins = np.flatnonzero(np.concatenate(([True], parts[1:] != parts[:-1])))
+    sizes = np.diff(np.append(begins, len(parts)))
+    place = np.arange(len(parts)) - np.repeat(begins, sizes)
+    least, rest = np.repeat(every[begins], sizes), place > 1
+    pairs, of_pair = np.unique(np.stack([every[rest], least[rest]], axis=1), axis=0, return_inverse=True)
+    total = np.bincount(of_pair.ravel(), weights[rest], len(pairs))
+    ties = text_arrays.mix(pairs[:, 0].view(np.uint64) + text_arrays.mix(pairs[:, 1].view(np.uint64)))
+    return _batch(
+        np.concatenate([parts[~rest], ties, ties]).view(np.int64),
+        np.concatenate([every[~rest], pairs[:, 0], pairs[:, 1]]),
+        np.concatenate([weights[~rest], total, np.zeros(len(pairs))]),
+    )
+
+
+def _shared_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by part, those whose part occurs with more than one set."""
+    held = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
+    for batch in batches:
+        rows = [np.concatenate([old, new.to_numpy()]) for old, new in zip(held, batch.columns, strict=True)]
+        parts, nodes, _ = rows
+        begins = np.flatnonzero(np.concatenate(([True], parts[1:] != parts[:-1])))
+        ends = np.append(begins[1:], len(parts))
+        several = np.minimum.reduceat(nodes, begins) != np.maximum.reduceat(nodes, begins)
+        keep = np.repeat(several, ends - begins)
+        last = begins[-1]
+        if several[-1]:
+            # The part may go on in the next batch; two of its sets without weight stand for it.
+            ends_of_run = [last + np.argmin(nodes[last:]), last + np.argmax(nodes[last:])]
+            held = [parts[ends_of_run], nodes[ends_of_run], np.zeros(2)]
+        else:
+            held = [x[last:] for x in rows]
+        yield _batch(*(x[keep] for x in rows))
 
 
 class _Joined:
