@@ -19,7 +19,7 @@ def rounded_mean(total: Column, count: Column) -> Column:
     DECIMAL(20,2) sum by the count yields 20 fractional digits, so the single rounding to
     cents is exact for any count below 10**18. Null when the count is 0.
     """
-    quotient = F.try_divide(total, count.cast("decimal(20,0)"))
+    quotient = F.try_divide(total.cast("decimal(20,2)"), count.cast("decimal(20,0)"))
     return F.round(quotient, 2).cast(MEAN_AMOUNT)
 
 

@@ -16,16 +16,13 @@ from pyspark.sql import functions as F
 
 from cardstream.schema import MESSAGE_FIELDS
 
-CORRUPT_FIELD = "_corrupt_record"
+# The payload is parsed as the first element of an array whose second element is an end mark.
+# Text after the object, a second object or a stray bracket then shifts or hides the mark.
+_END = "#end"
 
-PAYLOAD_DDL = ", ".join(f"{name} VARIANT" for name in MESSAGE_FIELDS) + f", {CORRUPT_FIELD} STRING"
+_ELEMENTS_DDL = f"array<struct<{', '.join(f'{name}: VARIANT' for name in MESSAGE_FIELDS)}, `{_END}`: STRING>>"
 
-JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT_FIELD,
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "true",
-}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
@@ -33,21 +30,20 @@ INT32_MAX = 2**31 - 1
 _INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def parse_payload(value: Column) -> Column:
-    """Struct of seven VARIANT fields plus the corrupt-record text, from payload bytes."""
-    return F.from_json(value.cast("string"), PAYLOAD_DDL, JSON_OPTIONS)
+def _end_mark(value: Column) -> Column:
+    return F.xxhash64(value).cast("string")
 
 
-def is_json_object(value: Column, parsed: Column) -> Column:
-    """True when the bytes are valid UTF-8 holding one JSON object; never null."""
-    text = value.cast("string")
-    ok = (
-        value.isNotNull()
-        & F.is_valid_utf8(text)
-        & parsed.isNotNull()
-        & parsed[CORRUPT_FIELD].isNull()
-    )
-    return F.coalesce(ok, F.lit(False))
+def parse_elements(value: Column) -> Column:
+    """Payload bytes and an end mark, parsed together as an array of two structs."""
+    text = F.concat(F.lit("["), value.cast("string"), F.lit(f',{{"{_END}":"'), _end_mark(value), F.lit('"}]'))
+    return F.from_json(text, _ELEMENTS_DDL, JSON_OPTIONS)
+
+
+def payload_object(value: Column, elements: Column) -> Column:
+    """Struct of seven VARIANT fields when the bytes are UTF-8 JSON holding one object, else null."""
+    whole = (F.size(elements) == 2) & (F.get(elements, F.lit(1))[_END] == _end_mark(value))
+    return F.when(whole & F.is_valid_utf8(value.cast("string")), F.get(elements, F.lit(0)))
 
 
 def json_kind(v: Column) -> Column:
@@ -87,13 +83,13 @@ def json_double(v: Column) -> Column:
 
 
 def json_decimal(v: Column) -> Column:
-    """Exact DECIMAL(38,18) of a finite JSON number as written; null when it does not fit.
+    """DECIMAL(38,2) of a finite JSON number, rounded once and half away from zero.
 
-    Decimal and integer literals convert exactly; a literal Spark kept as a double (exponent
+    Null when it does not fit. Decimal and integer literals round as written; a literal Spark kept as a double (exponent
     form or more than 38 digits) converts through its shortest decimal representation.
     """
     kind = json_kind(v)
-    from_exact = F.try_variant_get(v, "$", "decimal(38,18)")
+    from_exact = F.try_variant_get(v, "$", "decimal(38,2)")
     as_double = F.try_variant_get(v, "$", "double")
     finite = ~F.isnan(as_double) & (F.abs(as_double) != F.lit(float("inf")))
     from_double = F.when(finite, as_double.try_cast("decimal(38,18)"))

@@ -42,22 +42,6 @@ def _nullable_text_ok(v: Column, limit: int) -> Column:
     return payload.is_json_null(v) | F.coalesce(_fits_text(v, limit), F.lit(False))
 
 
-def spread(messages: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than cores before the CPU-heavy decode.
-
-    A large log already arrives in many splits and is left alone; a small file (or a
-    single-partition micro-batch) is redistributed so decoding uses every core. Rows are
-    hashed on their log position, which is unique, so the spread is even and a retried
-    task gets the same rows without sorting them first.
-    """
-    if messages.isStreaming:
-        return messages
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    if messages._jdf.rdd().getNumPartitions() >= cores:
-        return messages
-    return messages.repartition(cores, *POSITION)
-
-
 def inspect_messages(messages: DataFrame) -> DataFrame:
     """Every message with its decoded, conformed and checked columns.
 
@@ -66,18 +50,19 @@ def inspect_messages(messages: DataFrame) -> DataFrame:
     ``timestamp`` as text), ``amount_cents`` DECIMAL(10,2), ``wall_time`` TIMESTAMP_NTZ,
     ``event_time`` TIMESTAMP, ``missing_keys`` and ``reject_reason`` (null when valid).
     """
-    parsed = spread(messages).select(
+    elements = messages.select(
         *POSITION,
         "log_time",
         "value",
-        payload.parse_payload(F.col("value")).alias("_p"),
+        payload.parse_elements(F.col("value")).alias("_elements"),
         F.spark_partition_id().alias("_task"),
     )
+    parsed = elements.withColumn("_p", payload.payload_object(F.col("value"), F.col("_elements")))
     p = F.col("_p")
     # "_task >= 0" always holds. Being non-deterministic, it stops Catalyst from pushing
     # filters on decoded columns below this projection, which would parse every payload
-    # twice (once in the filter, once here) and run the filter before the spread.
-    obj = payload.is_json_object(F.col("value"), p) & (F.col("_task") >= 0)
+    # twice (once in the filter, once here).
+    obj = p.isNotNull() & (F.col("_task") >= 0)
     v = {name: p[name] for name in MESSAGE_FIELDS}
 
     def only_object(c: Column) -> Column:

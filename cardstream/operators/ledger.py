@@ -11,11 +11,6 @@ from cardstream.schema import LEDGER_COLUMNS, MESSAGE_FIELDS
 
 TRANSACTION_COLUMNS = (*MESSAGE_FIELDS, "partition", "offset", "log_time")
 
-# A batch whose distinct ids number at most this many is matched against the stored ledger
-# through a broadcast semi-join, so the stored keys are filtered where they are scanned
-# instead of being shuffled. About 16 bytes per id on the wire.
-BROADCAST_KEYS_LIMIT = 2_000_000
-
 
 def first_arrival(valid: DataFrame) -> DataFrame:
     """One row per transaction id: the valid message with the lowest (partition, offset).
@@ -36,19 +31,13 @@ def stored_ids(ledger: DataFrame) -> DataFrame:
     return ledger.select(F.col("transaction_id").cast("bigint").alias("transaction_id"))
 
 
-def new_transactions(
-    first: DataFrame, ledger: DataFrame, batch_ids: int | None = None
-) -> DataFrame:
+def new_transactions(first: DataFrame, ledger: DataFrame) -> DataFrame:
     """First arrivals whose id is not stored in ``ledger``, whatever the stored row's date.
 
-    ``batch_ids`` is the number of distinct ids in ``first`` when the caller has counted them
-    (a persisted micro-batch). At most ``BROADCAST_KEYS_LIMIT`` ids are broadcast to prune
-    the stored key scan before the anti-join; otherwise both sides shuffle on the key.
+    The stored keys are first reduced to the batch's own, a join that Spark's adaptive planner
+    turns into a broadcast when the batch is small.
     """
-    stored = stored_ids(ledger)
-    if batch_ids is not None and batch_ids <= BROADCAST_KEYS_LIMIT:
-        keys = F.broadcast(first.select("transaction_id"))
-        stored = stored.join(keys, "transaction_id", "left_semi")
+    stored = stored_ids(ledger).join(first.select("transaction_id"), "transaction_id", "left_semi")
     return first.join(stored, "transaction_id", "left_anti")
 
 

@@ -64,7 +64,8 @@ def late_arrivals(messages: DataFrame, lateness_minutes: int = 60) -> DataFrame:
     """
     inspected = inspect_messages(messages).where(F.col("reject_reason").isNull())
     delay = F.unix_seconds(F.col("log_time")) - F.unix_seconds(F.col("event_time"))
-    late = inspected.where(F.col("event_time").isNotNull() & (delay > F.lit(lateness_minutes * 60)))
+    exact = F.unix_micros(F.col("log_time")) - F.unix_micros(F.col("event_time"))
+    late = inspected.where(F.col("event_time").isNotNull() & (exact > F.lit(lateness_minutes * 60_000_000)))
     return late.groupBy("partition", timetext.utc_wall_clock(F.col("log_time")).cast("date").alias("log_day")).agg(
         F.count(F.lit(1)).alias("late_messages"),
         F.max(delay).alias("max_delay_seconds"),

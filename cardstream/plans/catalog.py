@@ -54,8 +54,13 @@ def _commits(spark, tables_dir):
     return read_table(spark, tables_dir, "offset_commits")
 
 
+def _stream_path(tables_dir: str, table: str) -> str:
+    """A pattern that matches the table alone, whether it is one file or a folder of part files."""
+    return f"{tables_dir}/{table[:-1]}[{table[-1]}].parquet"
+
+
 def _feed(tables_dir: str) -> FeedSource:
-    return FeedSource(kind="files", path=tables_dir, file_glob="txn_messages.parquet")
+    return FeedSource(kind="files", path=_stream_path(tables_dir, "txn_messages"))
 
 
 def _store(spark, tables_dir, root) -> TableStore:
@@ -163,7 +168,8 @@ def organize_ledger_query(spark, tables_dir):
     """Lay the stored ledger out by event day, sorted by account; returns it with ``day``."""
     target = f"{run_folder(spark, 'organize_ledger')}/ledger"
     write_organized(organize_ledger(_ledger(spark, tables_dir)), target, mode="ignore")
-    return spark.read.parquet(target).select(*LEDGER_COLUMNS, "day")
+    schema = f"{LEDGER.toDDL()}, day DATE"
+    return spark.read.schema(schema).parquet(target).select(*LEDGER_COLUMNS, "day")
 
 
 def encode_transactions(spark, tables_dir):
@@ -403,7 +409,7 @@ def stream_ingest_progress(spark, tables_dir):
     root = run_folder(spark, "stream_ingest_progress")
     store = _store(spark, tables_dir, f"{root}/store")
     feed = FeedSource(
-        kind="files", path=tables_dir, file_glob="txn_messages.parquet", max_files_per_trigger=1
+        kind="files", path=_stream_path(tables_dir, "txn_messages"), max_files_per_trigger=1
     )
     _await(jobs.stream_ingest(spark, feed, store, f"{root}/checkpoint", "both", trigger=ONCE))
     return store.progress()
@@ -421,11 +427,11 @@ def preview_feed(spark, tables_dir):
 
 
 def _ledger_stream(spark, tables_dir):
-    return jobs.read_table_stream(spark, tables_dir, LEDGER, "txn_ledger.parquet")
+    return jobs.read_table_stream(spark, _stream_path(tables_dir, "txn_ledger"), LEDGER)
 
 
 def _alert_stream(spark, tables_dir):
-    return jobs.read_table_stream(spark, tables_dir, ALERTS, "alert_log.parquet")
+    return jobs.read_table_stream(spark, _stream_path(tables_dir, "alert_log"), ALERTS)
 
 
 def _snapshot_run(spark, job, schema, start) -> DataFrame:
