@@ -71,6 +71,8 @@ def test_line_rules_match_brute_force(docs):
 
 def test_boilerplate_lines_deplete_documents(spark):
     menu, foot, own = " ".join(WORDS[:60]), " ".join(WORDS[60:120]), [" ".join(f"d{k}x{j}" for j in range(60)) for k in range(60)]
+    # Digits do not count in lines, so the documents' own words differ in letters.
+    own = [x.translate(str.maketrans("0123456789", "abcdefghij")) for x in own]
     rows = [(k, "h", f"{menu}\n{foot}\n{own[k] if k % 2 else own[k][:30]}") for k in range(60)]
     found = line_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
     assert all(r["kept"] for r in found if r["doc_id"] % 2)
