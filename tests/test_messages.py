@@ -195,7 +195,7 @@ def test_late_arrivals(spark, feed):
         event = bf.event_time(bf.decode(m["value"])[0]["timestamp"])
         log = m["log_time"].replace(tzinfo=None)
         delay = int(log.timestamp() // 1) - int(event.timestamp() // 1)
-        if delay > 3600:
+        if (log - event).total_seconds() > 3600:
             key = (m["partition"], log.date())
             want[key][0] += 1
             want[key][1] = max(want[key][1], delay)
