@@ -65,22 +65,27 @@ def latest_offsets(commits: DataFrame) -> DataFrame:
 def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Messages each group has not read yet, per partition present in the log.
 
-    Every log row meets its partition's saved positions (one row per group, broadcast), and
-    one aggregation per (group, partition) yields both the unread count and the partition's
-    end offset, so the log and the commits are each read once and pairs with nothing unread
-    still appear with lag 0. The log is combined map-side before any shuffle.
+    The distinct saved offsets of a partition cut its log into stretches. Each log row is
+    counted once, in the stretch that starts at the greatest saved offset at or below it; a
+    group's lag is the sum of the stretches from its own position on. So the rows counted do
+    not grow with the number of groups. One row per log partition is broadcast.
     """
     saved = latest_offsets(commits)
-    return (
+    cuts = saved.groupBy("partition").agg(F.collect_set("committed_offset").alias("cuts"))
+    start = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("offset")))
+    stretches = (
         messages.select("partition", "offset")
-        .join(F.broadcast(saved), "partition")
-        .groupBy("group_id", "partition")
-        .agg(
-            F.max("committed_offset").alias("committed_offset"),
-            (F.max("offset") + 1).alias("end"),
-            F.count_if(F.col("offset") >= F.col("committed_offset")).alias("lag"),
-        )
-        .select("group_id", "partition", "committed_offset", "end", F.col("lag").cast("bigint"))
+        .join(F.broadcast(cuts), "partition")
+        .groupBy("partition", start.alias("start"))
+        .agg(F.count(F.lit(1)).alias("messages"), (F.max("offset") + 1).alias("end"))
+    )
+    logs = stretches.groupBy("partition").agg(
+        F.max("end").alias("end"), F.collect_list(F.struct("start", "messages")).alias("stretches")
+    )
+    unread = F.filter("stretches", lambda s: s["start"] >= F.col("committed_offset"))
+    lag = F.aggregate(unread, F.lit(0).cast("bigint"), lambda total, s: total + s["messages"])
+    return saved.join(logs, "partition").select(
+        "group_id", "partition", "committed_offset", "end", lag.alias("lag")
     )
 
 
