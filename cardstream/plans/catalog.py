@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cardstream.config import DEFAULT_RULE
 from cardstream.operators import alerts as alert_ops
 from cardstream.operators import codec, ledger as ledger_ops, positions, quality, reports
+from cardstream.plans.dashboard import dashboard_panels
 from cardstream.plans.ingest import outcome_counts, plan_batch, run_batch, stage_inspected
 from cardstream.schema import ALERTS, LEDGER, LEDGER_COLUMNS
 from cardstream.sources.feed import FeedSource, ledger_messages, publish_feed
@@ -256,8 +257,13 @@ def alert_reconciliation(spark, tables_dir):
 
 
 def dashboard_refresh(spark, tables_dir):
-    """The stat row of a refresh; ``plans.dashboard.dashboard_panels`` gives all six panels."""
-    return reports.dashboard_stats(_ledger(spark, tables_dir), _alerts(spark, tables_dir))
+    """One refresh of the dashboard: stores the panels of the last hour, returns the stat row."""
+    panels = dashboard_panels(_ledger(spark, tables_dir), _alerts(spark, tables_dir))
+    folder = run_folder(spark, "dashboard_refresh")
+    panels.transactions_per_minute.write.parquet(f"{folder}/transactions_per_minute")
+    panels.alerts_per_minute.write.parquet(f"{folder}/alerts_per_minute")
+    panels.recent_transactions.write.parquet(f"{folder}/recent_transactions")
+    return panels.stats
 
 
 def transaction_count(spark, tables_dir):

@@ -1,10 +1,15 @@
 """An idempotent Parquet table store for the ledger, alerts, rejects and message outcomes.
 
 Without a transactional table format, every micro-batch writes its own folder per table,
-``<table>/batch_id=<n>/``, overwriting it when the batch is replayed, and then a commit
-marker ``_commits/batch_id=<n>/`` holding the batch's counts and the greatest ids. Readers
-only see batches with a marker, so a batch that failed halfway is invisible until its
-replay completes. One writer (one checkpoint) per store is assumed.
+``<table>/job=<job>/batch_id=<n>/``, overwriting it when the batch is replayed, and then a
+commit marker ``_commits/job=<job>/batch_id=<n>/`` holding the batch's counts and the greatest
+ids. Readers only see batches with a marker, so a batch that failed halfway is invisible until
+its replay completes.
+
+A loader and a detector can share a store, each with its own checkpoint and its own batch ids.
+Two jobs that fill the same table (two loaders, or a loader and the combined job) must not run
+at the same time. A job's batches commit in order from 0 without gaps, so its last committed
+batch says which rows count.
 
 The store may sit on top of tables stored before it existed (``ledger_base`` and
 ``alerts_base``); those are read, never written.
@@ -17,7 +22,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from cardstream.schema import ALERT_COLUMNS, ALERTS, LEDGER, LEDGER_COLUMNS, REJECTS
 
@@ -55,6 +59,11 @@ MARKER = T.StructType(
     ]
 )
 
+# The jobs that write to a store: the ledger loader, the fraud detector, or both in one pass.
+JOBS = ("ledger", "alerts", "both")
+
+BATCH_FIELDS = [T.StructField("job", T.StringType()), T.StructField("batch_id", T.LongType())]
+
 # Store tables: the stored schema and whether the folder is laid out by event day.
 TABLE_LAYOUT = {
     "ledger": (STORED_LEDGER, True),
@@ -89,6 +98,27 @@ def write_organized(ledger: DataFrame, path: str, mode: str = "ignore") -> None:
     )
 
 
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, hadoop_path = _file_system(spark, path)
+    return files.exists(hadoop_path)
+
+
+def is_written(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to ``folder`` has completed."""
+    return path_exists(spark, f"{folder}/_SUCCESS")
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has written in this run."""
+    files, hadoop_path = _file_system(spark, folder)
+    files.delete(hadoop_path, True)
+
+
 class TableStore:
     """Ledger, alerts, rejects and outcomes under ``root``, on top of optional base tables."""
 
@@ -98,12 +128,20 @@ class TableStore:
         root: str,
         ledger_base: DataFrame | None = None,
         alerts_base: DataFrame | None = None,
+        job: str = "both",
     ):
+        if job not in JOBS:
+            raise ValueError(f"job must be one of {JOBS}")
+        self.job = job
         self.spark = spark
         self.root = root.rstrip("/")
         self.ledger_base = ledger_base
         self.alerts_base = alerts_base
-        self._markers: dict[int, dict] | None = None
+        self._last = dict.fromkeys(JOBS, -1)
+
+    def for_job(self, job: str) -> TableStore:
+        """The same store, as another job writes to it."""
+        return TableStore(self.spark, self.root, self.ledger_base, self.alerts_base, job)
 
     # ------------------------------------------------------------ layout
 
@@ -111,7 +149,7 @@ class TableStore:
         return f"{self.root}/{table}"
 
     def batch_path(self, table: str, batch_id: int) -> str:
-        return f"{self.path(table)}/batch_id={batch_id}"
+        return f"{self.path(table)}/job={self.job}/batch_id={batch_id}"
 
     def ensure(self) -> None:
         """Create every store table as an empty dataset if it is absent."""
@@ -122,69 +160,67 @@ class TableStore:
 
     # ------------------------------------------------------------ markers
 
-    def markers(self) -> dict[int, dict]:
-        """Commit markers by batch id; one small row per committed batch."""
-        if self._markers is None:
-            try:
-                rows = (
-                    self.spark.read.schema(
-                        T.StructType(MARKER.fields + [T.StructField("batch_id", T.LongType())])
-                    )
-                    .json(self.path("_commits"))
-                    .collect()
-                )
-            except AnalysisException:
-                rows = []
-            self._markers = {int(r["batch_id"]): r.asDict() for r in rows}
-        return self._markers
+    def last_batch(self, job: str) -> int:
+        """The job's last committed batch, -1 before the first.
+
+        The steps double until they pass the end, then halve: a few looks find the last of any
+        number of batches.
+        """
+        last, step = self._last[job], 1
+        while self._has_marker(job, last + step):
+            last += step
+            step *= 2
+        while step > 1:
+            step //= 2
+            if self._has_marker(job, last + step):
+                last += step
+        self._last[job] = last
+        return last
+
+    def _has_marker(self, job: str, batch_id: int) -> bool:
+        return is_written(self.spark, f"{self.path('_commits')}/job={job}/batch_id={batch_id}")
+
+    def marker(self, job: str, batch_id: int) -> dict:
+        """The counts and greatest ids that a committed batch recorded."""
+        path = f"{self.path('_commits')}/job={job}/batch_id={batch_id}"
+        return self.spark.read.schema(MARKER).json(path).first().asDict()
 
     def is_committed(self, batch_id: int) -> bool:
-        return batch_id in self.markers()
+        return batch_id <= self.last_batch(self.job)
 
     def commit(self, batch_id: int, counts: dict) -> None:
         row = {name: counts.get(name) for name in MARKER.fieldNames()}
         row["committed_at"] = dt.datetime.now(dt.timezone.utc)
         marker = self.spark.createDataFrame([row], MARKER)
         marker.coalesce(1).write.mode("overwrite").json(self.batch_path("_commits", batch_id))
-        self._markers = None
 
     def progress(self) -> DataFrame:
         """Per committed batch: the counts its commit marker recorded."""
-        rows = [{"batch_id": b, **m} for b, m in sorted(self.markers().items())]
-        schema = T.StructType([T.StructField("batch_id", T.LongType())] + MARKER.fields)
-        return self.spark.createDataFrame([{k: r.get(k) for k in schema.fieldNames()} for r in rows], schema)
+        schema = T.StructType(BATCH_FIELDS + MARKER.fields)
+        if all(self.last_batch(job) < 0 for job in JOBS):
+            return self.spark.createDataFrame([], schema)
+        markers = self.spark.read.schema(schema).json(self.path("_commits"))
+        return markers.select(*schema.fieldNames())
 
     # ------------------------------------------------------------ reads
 
-    def _committed_rows(self, table: str, batch_ids=None) -> DataFrame:
-        """Rows of committed batches: one listing of the table, pruned on ``batch_id``.
-
-        Folders of batches without a marker are listed but never read.
-        """
+    def batch_rows(self, table: str, after: dict[str, int], upto: dict[str, int]) -> DataFrame:
+        """Rows that each job's batches above ``after`` and up to ``upto`` wrote to ``table``."""
         schema, by_day = TABLE_LAYOUT[table]
-        committed = self.markers()
-        wanted = committed if batch_ids is None else [b for b in batch_ids if b in committed]
         full = T.StructType(
-            schema.fields
-            + [T.StructField("batch_id", T.LongType())]
-            + ([T.StructField("day", T.DateType())] if by_day else [])
+            schema.fields + BATCH_FIELDS + ([T.StructField("day", T.DateType())] if by_day else [])
         )
-        if not wanted:
-            return self.spark.createDataFrame([], full)
-        try:
-            rows = self.spark.read.schema(full).parquet(self.path(table))
-        except AnalysisException:
-            return self.spark.createDataFrame([], full)
-        return rows.where(F.col("batch_id").isin(sorted(wanted)))
-
-    def batch_rows(self, table: str, batch_ids) -> DataFrame:
-        """Rows that the given committed batches wrote to ``table`` (store columns only)."""
-        schema, _ = TABLE_LAYOUT[table]
-        return self._committed_rows(table, batch_ids).select(*schema.fieldNames())
-
-    def refresh(self) -> None:
-        """Forget cached markers so batches committed by another query become visible."""
-        self._markers = None
+        wanted = F.lit(False)
+        for job in JOBS:
+            in_range = (F.col("batch_id") > after.get(job, -1)) & (F.col("batch_id") <= upto.get(job, -1))
+            wanted |= (F.col("job") == job) & in_range
+        if not path_exists(self.spark, self.path(table)):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(full).parquet(self.path(table)).where(wanted).select(*schema.fieldNames())
+
+    def _committed_rows(self, table: str) -> DataFrame:
+        """Rows of committed batches; folders of other batches are listed but never read."""
+        return self.batch_rows(table, {}, {job: self.last_batch(job) for job in JOBS})
 
     def inserted(self) -> DataFrame:
         """Ledger rows this store inserted, with their source positions."""
@@ -215,12 +251,13 @@ class TableStore:
         return self._committed_rows("outcomes").select(*OUTCOMES.fieldNames())
 
     def positions(self) -> DataFrame:
-        """Per log partition, the next offset to read: one past the greatest stored offset.
+        """Per log partition, the next offset this job reads: one past its greatest stored offset.
 
         Positions are written by each batch just before its commit marker, so they only
         ever cover messages whose rows are already stored.
         """
-        return self._committed_rows("positions").groupBy("partition").agg(
+        own = {self.job: self.last_batch(self.job)}
+        return self.batch_rows("positions", {}, own).groupBy("partition").agg(
             F.max("next_offset").alias("next_offset")
         )
 
@@ -237,11 +274,11 @@ class TableStore:
         return json.dumps({topic: {str(r["partition"]): int(r["next_offset"]) for r in rows}})
 
     def max_ids(self) -> tuple[int, int]:
-        """Greatest ledger and alert ids so far: from the newest marker, else the bases."""
-        markers = self.markers()
+        """Greatest ledger and alert ids so far: from each job's last marker, else the bases."""
+        last = {job: self.last_batch(job) for job in JOBS}
+        markers = [self.marker(job, batch_id) for job, batch_id in last.items() if batch_id >= 0]
         if markers:
-            last = markers[max(markers)]
-            return int(last["ledger_max_id"]), int(last["alerts_max_id"])
+            return max(m["ledger_max_id"] for m in markers), max(m["alerts_max_id"] for m in markers)
         ledger_max = alerts_max = 0
         if self.ledger_base is not None:
             ledger_max = self.ledger_base.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
@@ -279,16 +316,10 @@ class TableStore:
         top = F.max(column) if column else F.lit(None)
         count, greatest = written.agg(F.count(F.lit(1)), top).first()
         if count == 0:
-            self._remove(self.batch_path(table, batch_id))
+            remove_folder(self.spark, self.batch_path(table, batch_id))
             return None, None
         return written, greatest
 
-    def _remove(self, path: str) -> None:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        hadoop_path.getFileSystem(conf).delete(hadoop_path, True)
-
     def read_batch(self, table: str, batch_id: int) -> DataFrame:
         schema, by_day = TABLE_LAYOUT[table]
         full = T.StructType(schema.fields + ([T.StructField("day", T.DateType())] if by_day else []))

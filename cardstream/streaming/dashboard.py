@@ -4,6 +4,7 @@ A plain file stream over the store's ledger folder would see rows of a batch tha
 committed yet, and see a replayed batch twice. This job streams the commit markers instead:
 each micro-batch of markers names newly committed batches, whose rows are read and merged
 into the kept report state (per-minute counts, totals, the newest rows, merchant totals).
+The state also holds each writing job's last merged batch.
 State tables are snapshots keyed by the report stream's own batch id, and a replayed batch
 starts from the snapshot before it, so every committed ingest batch is counted once.
 """
@@ -20,7 +21,7 @@ from cardstream.functions import money
 from cardstream.operators import reports
 from cardstream.operators.ordering import top_rows
 from cardstream.schema import ALERT_COLUMNS, LEDGER_COLUMNS
-from cardstream.sources.store import MARKER, TableStore
+from cardstream.sources.store import BATCH_FIELDS, MARKER, TableStore
 from cardstream.streaming.jobs import RECENT_SCHEMA, SERIES_SCHEMA, _trigger
 from cardstream.streaming.snapshots import SnapshotTable
 
@@ -54,11 +55,19 @@ class StoreDashboard:
         self.totals = SnapshotTable(spark, f"{root}/totals", TOTAL_PARTS)
         self.recent = SnapshotTable(spark, f"{root}/recent_transactions", RECENT_SCHEMA)
         self.merchants = SnapshotTable(spark, f"{root}/merchant_totals", MERCHANT_PARTS)
-
-    def _new_rows(self, batch_ids: list[int], epoch: int) -> tuple[DataFrame, DataFrame]:
-        self.store.refresh()
-        ledger = self.store.batch_rows("ledger", batch_ids).select(*LEDGER_COLUMNS)
-        alerts = self.store.batch_rows("alerts", batch_ids).select(*ALERT_COLUMNS)
+        self.merged = SnapshotTable(spark, f"{root}/merged_batches", T.StructType(BATCH_FIELDS))
+
+    def _new_rows(self, upto: dict[str, int], epoch: int) -> tuple[DataFrame, DataFrame]:
+        after = dict(self.merged.latest_before(epoch).collect())
+        self.merged.write(
+            self.spark.createDataFrame(
+                [(job, max(last, after.get(job, -1))) for job, last in (after | upto).items()],
+                T.StructType(BATCH_FIELDS),
+            ),
+            epoch,
+        )
+        ledger = self.store.batch_rows("ledger", after, upto).select(*LEDGER_COLUMNS)
+        alerts = self.store.batch_rows("alerts", after, upto).select(*ALERT_COLUMNS)
         if not self.totals.has_any_before(epoch):
             # The first state also counts the tables the store was opened on.
             if self.store.ledger_base is not None:
@@ -71,9 +80,9 @@ class StoreDashboard:
     def _merge_counts(previous: DataFrame, delta: DataFrame, key: str, value: str) -> DataFrame:
         return previous.unionByName(delta).groupBy(key).agg(F.sum(value).cast("bigint").alias(value))
 
-    def advance(self, batch_ids: list[int], epoch: int) -> None:
-        """Merge the rows of ``batch_ids`` into the state and store it as ``epoch``."""
-        ledger, alerts = self._new_rows(batch_ids, epoch)
+    def advance(self, upto: dict[str, int], epoch: int) -> None:
+        """Merge the rows of each job's batches up to ``upto`` and store the state as ``epoch``."""
+        ledger, alerts = self._new_rows(upto, epoch)
         self.minutes.write(
             self._merge_counts(
                 self.minutes.latest_before(epoch), reports.transactions_per_minute(ledger, None),
@@ -153,17 +162,17 @@ def stream_store_dashboard(
 ) -> tuple[StoreDashboard, StreamingQuery]:
     """Keep a ``StoreDashboard`` current from the store's commit markers (10 s by default).
 
-    Each trigger collects only the ids of the newly committed batches (one small row per
-    batch); the rows themselves are read and merged by Spark.
+    Each trigger collects only the last committed batch of each writing job; the rows
+    themselves are read and merged by Spark.
     """
     dashboard = StoreDashboard(spark, store, root)
-    schema = T.StructType(MARKER.fields + [T.StructField("batch_id", T.LongType())])
+    schema = T.StructType(MARKER.fields + BATCH_FIELDS)
     markers = spark.readStream.schema(schema).json(store.path("_commits"))
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        ids = sorted(int(r[0]) for r in batch.select("batch_id").distinct().collect())
-        if ids:
-            dashboard.advance(ids, epoch)
+        upto = dict(batch.groupBy("job").agg(F.max("batch_id")).collect())
+        if upto:
+            dashboard.advance(upto, epoch)
 
     writer = markers.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return dashboard, _trigger(writer, trigger).start()

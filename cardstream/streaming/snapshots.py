@@ -2,14 +2,16 @@
 
 Each micro-batch overwrites its own ``batch_id=<n>`` folder with the whole result, then
 writes a marker; readers take the newest marked batch. A replayed batch rewrites the same
-folder, so the visible result never mixes two attempts.
+folder, so the visible result never mixes two attempts. Of the results written in one run,
+the newest two stay: the one to read, and the one that a replay starts from.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+
+from cardstream.sources.store import path_exists, remove_folder
 
 
 class SnapshotTable:
@@ -17,15 +19,15 @@ class SnapshotTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._written: list[int] = []
 
     def _committed(self) -> list[int]:
         marker_schema = T.StructType(
             [T.StructField("rows", T.LongType()), T.StructField("batch_id", T.LongType())]
         )
-        try:
-            rows = self.spark.read.schema(marker_schema).json(f"{self.root}/_commits").collect()
-        except AnalysisException:
+        if not path_exists(self.spark, f"{self.root}/_commits"):
             return []
+        rows = self.spark.read.schema(marker_schema).json(f"{self.root}/_commits").collect()
         return sorted(int(r["batch_id"]) for r in rows)
 
     def write(self, result: DataFrame, batch_id: int) -> None:
@@ -37,6 +39,11 @@ class SnapshotTable:
         self.spark.createDataFrame([(rows,)], "rows bigint").coalesce(1).write.mode(
             "overwrite"
         ).json(f"{self.root}/_commits/batch_id={batch_id}")
+        self._written.append(batch_id)
+        while len(self._written) > 2:
+            old = self._written.pop(0)
+            remove_folder(self.spark, f"{self.root}/_commits/batch_id={old}")
+            remove_folder(self.spark, f"{self.root}/batch_id={old}")
 
     def latest(self) -> DataFrame:
         """The newest committed result; empty before the first batch commits."""

@@ -72,7 +72,7 @@ def test_stream_in_several_batches_matches_one_batch(spark, tables_small, scratc
     source = FeedSource(kind="files", path=feed_dir, max_files_per_trigger=1)
     query = jobs.stream_pipeline(spark, source, store, os.path.join(scratch, "ckpt"), trigger=ONCE)
     query.awaitTermination()
-    assert len(store.markers()) == 3
+    assert store.last_batch("both") == 2 and store.progress().count() == 3
     progress = store.progress().collect()
     assert sum(r["received"] for r in progress) == msgs.count()
     assert all(r["received"] == r["inserted"] + r["duplicates"] + r["rejected"] for r in progress)
@@ -185,7 +185,7 @@ def test_stream_restart_after_failure_between_writes(spark, tables_small, scratc
     query = jobs.stream_pipeline(spark, source, store, checkpoint, trigger=ONCE)
     with pytest.raises(Exception):
         query.awaitTermination()
-    assert store.markers() == {}
+    assert store.last_batch("both") == -1 and store.progress().count() == 0
     monkeypatch.setattr(TableStore, "write_rows_with_max", original)
     jobs.stream_pipeline(spark, source, store, checkpoint, trigger=ONCE).awaitTermination()
 
@@ -219,7 +219,6 @@ def test_store_dashboard_follows_committed_batches(spark, tables_small, scratch)
         jobs.stream_pipeline(spark, source, store, os.path.join(scratch, "ckpt"), trigger=ONCE).awaitTermination()
 
     def check(dashboard):
-        store.refresh()
         assert _rows(dashboard.stats()) == _rows(reports.dashboard_stats(store.ledger(), store.alerts()))
         assert _rows(dashboard.transactions_per_minute()) == _rows(reports.transactions_per_minute(store.ledger(), None))
         assert _rows(dashboard.alerts_per_minute()) == _rows(reports.alerts_per_minute(store.alerts(), None))
@@ -247,7 +246,7 @@ def test_resume_stream_matches_batch(spark, tables_small, scratch, start):
     source = FeedSource(kind="files", path=tables_small, file_glob="txn_messages.parquet")
     out = os.path.join(scratch, f"resumed-{start}")
     query = (
-        jobs.resume_stream(spark, source, commits, "ledger-loader", start)
+        jobs.resume_stream(spark, source, commits, "ledger-loader", start, start_folder=out + "-start")
         .writeStream.format("parquet")
         .option("path", out)
         .option("checkpointLocation", out + "-ckpt")
