@@ -27,6 +27,9 @@ JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNum
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
 
+# A JSON number and nothing else.
+_NUMBER_TEXT = r"^-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
+
 _INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -102,3 +105,9 @@ def json_decimal(v: Column) -> Column:
 def json_string(v: Column) -> Column:
     """Text of a JSON string, escapes resolved and kept exactly; null for any other kind."""
     return F.when(json_kind(v) == "STRING", F.try_variant_get(v, "$", "string"))
+
+
+def unquoted_number(v: Column) -> Column:
+    """The number that a JSON string holds when it holds exactly one; any other value as it is."""
+    text = json_string(v)
+    return F.when(text.rlike(_NUMBER_TEXT), F.try_parse_json(text)).otherwise(v)

@@ -42,13 +42,14 @@ def _nullable_text_ok(v: Column, limit: int) -> Column:
     return payload.is_json_null(v) | F.coalesce(_fits_text(v, limit), F.lit(False))
 
 
-def inspect_messages(messages: DataFrame) -> DataFrame:
+def inspect_messages(messages: DataFrame, quoted_numbers: bool = False) -> DataFrame:
     """Every message with its decoded, conformed and checked columns.
 
     Input columns: ``partition``, ``offset``, ``log_time``, ``value`` (the log envelope).
     Output adds: ``is_object``, the seven decoded fields (``amount`` as DOUBLE,
     ``timestamp`` as text), ``amount_cents`` DECIMAL(10,2), ``wall_time`` TIMESTAMP_NTZ,
     ``event_time`` TIMESTAMP, ``missing_keys`` and ``reject_reason`` (null when valid).
+    With ``quoted_numbers`` the ids and the amount may also be numbers sent as text.
     """
     elements = messages.select(
         *POSITION,
@@ -64,6 +65,8 @@ def inspect_messages(messages: DataFrame) -> DataFrame:
     # twice (once in the filter, once here).
     obj = p.isNotNull() & (F.col("_task") >= 0)
     v = {name: p[name] for name in MESSAGE_FIELDS}
+    if quoted_numbers:
+        v |= {name: payload.unquoted_number(v[name]) for name in ("transaction_id", "account_id", "amount")}
 
     def only_object(c: Column) -> Column:
         return F.when(obj, c)

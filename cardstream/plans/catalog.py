@@ -13,10 +13,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardstream.config import DEFAULT_RULE
+from cardstream.config import DEFAULT_AS_OF, DEFAULT_RULE
 from cardstream.operators import alerts as alert_ops
-from cardstream.operators import codec, ledger as ledger_ops, positions, quality, reports
-from cardstream.plans.dashboard import dashboard_panels
+from cardstream.operators import codec, ledger as ledger_ops, positions, quality, reports, surveillance
+from cardstream.plans import repair
+from cardstream.plans.dashboard import dashboard_panels, panel_rows
 from cardstream.plans.ingest import outcome_counts, plan_batch, run_batch, stage_inspected
 from cardstream.schema import ALERTS, LEDGER, LEDGER_COLUMNS
 from cardstream.sources.feed import FeedSource, ledger_messages, publish_feed
@@ -361,6 +362,46 @@ def account_transactions(spark, tables_dir):
     return reports.account_transactions(_ledger(spark, tables_dir))
 
 
+def panels_at_refresh(spark, tables_dir):
+    """The rows of all six dashboard panels, with the series over the hour before the default moment."""
+    return panel_rows(_ledger(spark, tables_dir), _alerts(spark, tables_dir), DEFAULT_AS_OF)
+
+
+# ------------------------------------------------------------------ surveillance and repairs
+
+
+def account_velocity(spark, tables_dir):
+    """Per account, transactions and amount sum of the feed in sliding 10-minute windows."""
+    return surveillance.account_velocity(first_arrival(spark, tables_dir))
+
+
+def alert_delay(spark, tables_dir):
+    """Per day, how long after a payment its first alert was stored."""
+    return surveillance.alert_delay(_alerts(spark, tables_dir), _ledger(spark, tables_dir))
+
+
+def alerted_accounts(spark, tables_dir):
+    """Accounts with alerts, how many of their transactions were flagged, and when last."""
+    return surveillance.alerted_accounts(_alerts(spark, tables_dir), _ledger(spark, tables_dir))
+
+
+def catch_up_ledger(spark, tables_dir):
+    """Load what the ledger loader has not read yet; returns counts and positions per partition."""
+    store = _store(spark, tables_dir, run_folder(spark, "catch_up_ledger"))
+    return repair.catch_up_ledger(store, _messages(spark, tables_dir), _commits(spark, tables_dir))
+
+
+def backfill_alerts(spark, tables_dir):
+    """Append the alerts that stored transactions above the threshold never got; returns them."""
+    return repair.backfill_alerts(_store(spark, tables_dir, run_folder(spark, "backfill_alerts")))
+
+
+def recover_rejects(spark, tables_dir):
+    """Load rejected messages whose only fault is a quoted number; returns the new transactions."""
+    store = _store(spark, tables_dir, run_folder(spark, "recover_rejects"))
+    return repair.recover_rejects(store, _messages(spark, tables_dir))
+
+
 # ------------------------------------------------------------------ log positions
 
 

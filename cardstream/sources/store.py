@@ -59,8 +59,10 @@ MARKER = T.StructType(
     ]
 )
 
-# The jobs that write to a store: the ledger loader, the fraud detector, or both in one pass.
-JOBS = ("ledger", "alerts", "both")
+# The ingest jobs: the ledger loader, the fraud detector, or both in one pass.
+INGEST_JOBS = ("ledger", "alerts", "both")
+# All jobs that write to a store. Repairs number their batches apart from the ingest streams.
+JOBS = (*INGEST_JOBS, "catch_up", "backfill", "recovery")
 
 BATCH_FIELDS = [T.StructField("job", T.StringType()), T.StructField("batch_id", T.LongType())]
 

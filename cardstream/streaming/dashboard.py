@@ -11,6 +11,8 @@ starts from the snapshot before it, so every committed ingest batch is counted o
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +22,7 @@ from cardstream.config import ReportRange
 from cardstream.functions import money
 from cardstream.operators import reports
 from cardstream.operators.ordering import top_rows
+from cardstream.plans.dashboard import panel_rows
 from cardstream.schema import ALERT_COLUMNS, LEDGER_COLUMNS
 from cardstream.sources.store import BATCH_FIELDS, MARKER, TableStore
 from cardstream.streaming.jobs import RECENT_SCHEMA, SERIES_SCHEMA, _trigger
@@ -176,3 +179,23 @@ def stream_store_dashboard(
 
     writer = markers.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return dashboard, _trigger(writer, trigger).start()
+
+
+def refresh_panels(
+    spark: SparkSession,
+    read_tables: Callable[[], tuple[DataFrame, DataFrame]],
+    table: SnapshotTable,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Store the rows of all six panels anew every 10 seconds, as of the current time.
+
+    ``read_tables`` gives the ledger and the alert log as they stand at each refresh. The stream
+    itself only carries clock ticks.
+    """
+
+    def apply(_: DataFrame, refresh: int) -> None:
+        table.write(panel_rows(*read_tables()), refresh)
+
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+    return _trigger(ticks.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint), trigger).start()
