@@ -72,7 +72,8 @@ def part_hashes(
     # The larger set of a pair decides how many parts there are, so a set also serves the class above.
     while _CLASSES[size_class] * similar <= n * 100:
         largest = _CLASSES[size_class + 1] - 1
-        differing = 2 * largest - 2 * _needed(largest, largest, similar)
+        # Sets of unequal size may differ by one shingle more than two of the largest size.
+        differing = 2 * largest * (100 - similar) // (100 + similar)
         spare = 2 + differing // 5
         parts = differing + 1 + spare
         for kind, values in enumerate((rare, shingles)):
@@ -82,9 +83,11 @@ def part_hashes(
             counts = np.bincount(place, minlength=parts)
             hashes = text_arrays.mix(sums + np.arange(parts, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
             # As many parts as the spare ones may be left out: one more than that is equal.
-            left_out = [counts < least for least in (2, 1)[1 - kind :] if np.count_nonzero(counts < least) <= spare]
+            levels = (2, 1)[1 - kind :]
+            left_out = [counts < least for least in levels if np.count_nonzero(counts < least) <= spare]
             kept = hashes[~left_out[0]] if left_out else hashes if kind else hashes[counts > 0]
-            surely_shared = 1 + spare - np.count_nonzero(left_out[0]) if left_out else 1
+            # A set that leaves out less than it might can be similar to one that leaves out more.
+            surely_shared = 1 + spare - np.count_nonzero(left_out[0]) if len(left_out) == len(levels) else 1
             found.append(kept)
             weights.append(np.full(len(kept), 1 / surely_shared))
             if left_out:

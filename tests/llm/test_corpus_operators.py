@@ -48,6 +48,18 @@ def test_near_duplicates_match_all_pairs(docs):
     assert found == {k: (len(s), root[k]) for k, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize(("words", "similar"), [(4, 85), (5, 80)])
+def test_texts_that_differ_by_a_word_are_linked_at_every_size(spark, words, similar):
+    rows, linked = [], {}
+    for n in range(1, 101):
+        text = [f"t{n}x{k}" for k in range(n + words - 1)]
+        rows += [(2 * n, " ".join(text)), (2 * n + 1, " ".join([*text, "more"]))]
+        linked |= {2 * n: 2 * n, 2 * n + 1: 2 * n if 100 * n >= similar * (n + 1) else 2 * n + 1}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.find_near_duplicates(docs, words=words, similar=similar).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == linked
+
+
 def test_contamination_matches_word_windows(spark, docs):
     items = [(1, " ".join(WORDS[50:70])), (2, "É ü"), (2, "É ü"), (3, None), (None, "zz")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
