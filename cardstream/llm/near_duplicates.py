@@ -16,7 +16,7 @@ Equal sets are one node from the start. The join then has two steps.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,8 @@ _HELD_PARTS = 500_000
 #: Counters in each row for finding common shingles.
 _COUNTERS = 1 << 18
 
+_SET_COLUMNS = "n_shingles long, node long"
+
 #: Sets are dealt to parts by size class; classes grow by half.
 _CLASSES = [1, 2]
 while _CLASSES[-1] < 1 << 40:
@@ -139,11 +141,33 @@ def common_shingles(docs: DataFrame, text: str, words: int) -> np.ndarray:
     return (totals > usual + 8 * spread + 8).reshape(2, _COUNTERS)
 
 
+def _measure_sets(words: int) -> Callable[[pa.Array], list]:
+    """A function that gives the number of shingles of each text, and the hash of their set."""
+
+    def measure(column: pa.Array) -> list:
+        sizes, nodes = [], []
+        for texts in text_arrays.chunks(column, lower=True):
+            for shingles in text_arrays.shingle_sets(texts, words):
+                sizes.append(len(shingles))
+                nodes.append(_set_hash(shingles) if len(shingles) else None)
+        return [pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())]
+
+    return measure
+
+
+def _texts_of(docs: DataFrame, text: str, words: int, sets: DataFrame) -> DataFrame:
+    """The texts whose set is a ``node`` of ``sets``, with the columns of both."""
+    few = sets.count() <= BROADCAST_SETS
+    texts = add_text_columns(docs.select(text), text, _SET_COLUMNS, _measure_sets(words))
+    return texts.join(F.broadcast(sets) if few else sets, "node")
+
+
 def _group_links(docs: DataFrame, text: str, words: int, similar: int) -> DataFrame:
     """Links (``node``, ``least``) that bring all similar sets into one component.
 
     Texts that merely quote the same passage also have some equal parts. A set whose parts shared
-    with any other weigh less than 1 is similar to none and is left out before groups are formed.
+    with any other weigh less than 1 is similar to none. Such sets are found first, and groups are then
+    formed of the others alone, so that no link runs through a set that is left out.
     """
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, text, words))
 
@@ -163,12 +187,16 @@ def _group_links(docs: DataFrame, text: str, words: int, similar: int) -> DataFr
                 yield _tied(dealt, nodes)
 
     rows = "part long, node long, weight double"
-    dealt = docs.select(text).mapInArrow(deal, rows)
-    shared = saved(dealt.repartition("part").sortWithinPartitions("part").mapInArrow(_shared_parts, rows))
-    similar_sets = shared.groupBy("node").agg(F.sum("weight").alias("total")).where("total > 0.999").select("node")
-    left = shared.select("part", "node").join(similar_sets, "node")
-    least = left.groupBy("part").agg(F.min("node").alias("least"))
-    return left.join(least, "part").select("node", "least").distinct()
+
+    def shared_parts(texts: DataFrame) -> DataFrame:
+        dealt = texts.select(text).mapInArrow(deal, rows)
+        return dealt.repartition("part").sortWithinPartitions("part").mapInArrow(_shared_parts, rows)
+
+    weighed = shared_parts(docs).groupBy("node").agg(F.sum("weight").alias("total"))
+    similar_sets = saved(weighed.where("total > 0.999").select("node"))
+    shared = saved(shared_parts(_texts_of(docs, text, words, similar_sets)).select("part", "node"))
+    least = shared.groupBy("part").agg(F.min("node").alias("least"))
+    return shared.join(least, "part").select("node", "least").distinct()
 
 
 def _batch(parts: np.ndarray, nodes: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
@@ -339,22 +367,11 @@ def find_near_duplicates(
     their own key. Copies share a component whatever their number. A null key never names a
     component of several rows unless all are null. Other columns of ``docs`` are not used.
     """
-
-    def measure(column: pa.Array) -> list:
-        sizes, nodes = [], []
-        for texts in text_arrays.chunks(column, lower=True):
-            for shingles in text_arrays.shingle_sets(texts, words):
-                sizes.append(len(shingles))
-                nodes.append(_set_hash(shingles) if len(shingles) else None)
-        return [pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())]
-
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     grouped = components(_group_links(rows, "text", words, similar), "node", "least")
     grouped = grouped.select("node", F.col("root").alias("grp"))
-    sized = add_text_columns(rows, "text", "n_shingles long, node long", measure, keep_text=False)
-    few = grouped.count() <= BROADCAST_SETS
-    texts = add_text_columns(rows.select("text"), "text", "n_shingles long, node long", measure)
-    texts = texts.join(F.broadcast(grouped) if few else grouped, "node")
+    sized = add_text_columns(rows, "text", _SET_COLUMNS, _measure_sets(words), keep_text=False)
+    texts = _texts_of(rows, "text", words, grouped)
     roots = _join_groups(texts.select("grp", "node", "text"), words, similar)
 
     least = sized.where("node is not null").groupBy("node").agg(F.min("key").alias("least"))
