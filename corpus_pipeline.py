@@ -35,16 +35,23 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Order the documents so that every stretch has the sources' target weights."""
+    """Order the documents by ``mix_position``, so that every stretch has the sources' target weights."""
     mixed = source_mixing.mix_sources(docs)
     mixed = mixed.repartitionByRange("mix_position").sortWithinPartitions("mix_position")
-    return mixed.select(*docs.columns)
+    return mixed.select(*(c for c in docs.columns if c != "mix_position"), "mix_position")
 
 
 def spread_over_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document a shard; shards are nearly equal in bytes."""
-    sized = docs.withColumns({"_text_group": sharding.text_group(), "_size": sharding.text_size()})
-    return sharding.assign_shards(sized, "_text_group", "_size").select(*docs.columns, "shard")
+    """Give each document a shard and its ``position`` there; shards are nearly equal in bytes.
+
+    Positions keep the order of the mix, and the documents are written in that order.
+    """
+    sized = docs.select("mix_position", sharding.text_group().alias("_text_group"), sharding.text_size().alias("_size"))
+    placed = sharding.assign_shards(sized, "_text_group", "_size").select("mix_position", "shard")
+    placed = sharding.number_slots(placed, "mix_position").withColumnRenamed("slot", "position")
+    made = ("shard", "position")
+    placed = docs.drop(*made).join(placed, "mix_position").drop("mix_position")
+    return placed.repartitionByRange(*made).sortWithinPartitions(*made)
 
 
 STAGES = [
