@@ -3,54 +3,58 @@
 The documents of a source are cut into blocks. With weight w, block i may take a slot from floor(i/w)
 on (its release) and must have one by ceil((i+1)/w) (its deadline). Giving each slot to the released
 block with the earliest deadline meets all deadlines, so at any point each source is less than one
-block away from its share. The schedule repeats after a fixed number of slots and depends on the
-weights alone; placing the documents is left to joins and sorts.
+block away from its share. The schedule is made for all blocks, with exact fractions for the weights,
+so no deviation adds up however long the mix is; placing the documents is left to joins and sorts.
 """
 
 from __future__ import annotations
 
 import heapq
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Rows of a source that stay together.
 BLOCK_ROWS = 64
-#: Slots after which the schedule repeats; weights are rounded to this many parts.
-PERIOD = 1000
 #: Without given weights, large sources are damped: weights follow the row counts to this power.
 DAMPING = 0.7
 
 _BINS = 4096
 
 
-def slot_quotas(weights: dict, period: int = PERIOD) -> dict:
-    """Round weights to whole slots of a period, at least one each, by largest remainder."""
-    period, total = max(period, 2 * len(weights)), sum(weights.values())
-    exact = {k: max(1.0, period * w / total) for k, w in weights.items()}
-    quotas = {k: int(x) for k, x in exact.items()}
-    spare = period - sum(quotas.values())
-    for k in sorted(exact, key=lambda k: (quotas[k] - exact[k], str(k)))[: max(spare, 0)]:
-        quotas[k] += 1
-    return quotas
+def slot_times(blocks: dict, weights: dict) -> dict[object, list[tuple[int, int, int]]]:
+    """For each source, slot, release and deadline of its blocks.
 
-
-def slot_times(quotas: dict) -> dict[object, list[tuple[int, int, int]]]:
-    """For each source, slot, release and deadline of its blocks in one period."""
-    period = sum(quotas.values())
-    times: dict = {k: [] for k in quotas}
-    releases = [(0, n, k) for n, k in enumerate(sorted(quotas, key=str))]
+    ``blocks`` has the number of blocks of each source. Sources without weight follow after all
+    others, in equal parts.
+    """
+    exact = {k: Fraction(weights[k]) for k in blocks}
+    weighted = {k: w for k, w in exact.items() if w > 0} or dict.fromkeys(blocks, Fraction(1))
+    total = sum(weighted.values())
+    # Slots from one block of a source to the next, as numerator and denominator.
+    steps = {k: (total / w).as_integer_ratio() for k, w in weighted.items()}
+    times: dict = {k: [] for k in weighted}
+    releases = [(0, n, k) for n, k in enumerate(sorted(weighted, key=str)) if blocks[k]]
     heapq.heapify(releases)
     ready: list = []
-    for slot in range(period):
+    slot = 0
+    while releases or ready:
+        if not ready:
+            slot = max(slot, releases[0][0])
         while releases and releases[0][0] <= slot:
             release, n, k = heapq.heappop(releases)
-            deadline = -(-(len(times[k]) + 1) * period // quotas[k])
-            heapq.heappush(ready, (deadline, n, release, k))
+            over, under = steps[k]
+            heapq.heappush(ready, (-(-(len(times[k]) + 1) * over // under), n, release, k))
         deadline, n, release, k = heapq.heappop(ready)
         times[k].append((slot, release, deadline))
-        if len(times[k]) < quotas[k]:
-            heapq.heappush(releases, (len(times[k]) * period // quotas[k], n, k))
+        if len(times[k]) < blocks[k]:
+            over, under = steps[k]
+            heapq.heappush(releases, (len(times[k]) * over // under, n, k))
+        slot += 1
+    if rest := {k: n for k, n in blocks.items() if k not in weighted}:
+        later = slot_times(rest, dict.fromkeys(rest, 1))
+        times |= {k: [(a + slot, b + slot, c + slot) for a, b, c in x] for k, x in later.items()}
     return times
 
 
@@ -65,7 +69,7 @@ def mix_sources(
     source of their own. ``weights`` maps sources to parts of any scale; sources that it leaves out
     get the least weight in it. Columns of these names are replaced.
 
-    The driver holds one count and the slots of each source, not of each document.
+    The driver holds one count of each source and the slots of each block, not of each document.
     """
     made = ("block", "release", "deadline", "slot", "mix_position")
     docs = docs.drop(*made)
@@ -76,23 +80,23 @@ def mix_sources(
     if weights is None:
         weights = {k: n**DAMPING for k, n in counts.items()}
     weights = {k: weights.get(k, min(weights.values(), default=1.0)) for k in counts}
-    times = slot_times(slot_quotas(weights)) if weights else {}
-    period = sum(len(x) for x in times.values())
+    times = slot_times({k: -(-n // block_rows) for k, n in counts.items()}, weights)
+    names = {k: n for n, k in enumerate(times)}
+    sources = docs.sparkSession.createDataFrame([(k, n) for k, n in names.items()], bins.select("_source", F.lit(0).alias("_k")).schema)
     plan = docs.sparkSession.createDataFrame(
-        [(k, len(x), [list(t) for t in x]) for k, x in times.items()], "_source string, _quota int, _times array<array<int>>"
+        [(names[k], n, *t) for k, x in times.items() for n, t in enumerate(x)],
+        "_of_k int, _of_block long, slot long, release long, deadline long",
     )
 
     earlier = Window.partitionBy("_source").orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     starts = bins.select("_source", "_bin", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
-    starts = starts.join(F.broadcast(plan), starts["_source"].eqNullSafe(plan["_source"].cast(starts.schema["_source"].dataType))).drop(plan["_source"])
     starts = starts.withColumnsRenamed({"_source": "_of", "_bin": "_in"})
+    starts = starts.join(F.broadcast(sources), F.col("_of").eqNullSafe(F.col("_source"))).drop("_source")
     placed = tagged.join(starts, F.col("_source").eqNullSafe(F.col("_of")) & (F.col("_bin") == F.col("_in")))
     rank = F.row_number().over(Window.partitionBy("_source", "_bin").orderBy("_order", key))
     number = F.col("_start") + rank - 1
     placed = placed.withColumn("_number", number).withColumn("block", F.floor(F.col("_number") / block_rows))
-    time = F.element_at("_times", (F.col("block") % F.col("_quota")).cast("int") + 1)
-    first = F.floor(F.col("block") / F.col("_quota")) * period
-    placed = placed.withColumns({name: first + time[k] for k, name in enumerate(("slot", "release", "deadline"))})
+    placed = placed.join(F.broadcast(plan), (F.col("_k") == F.col("_of_k")) & (F.col("block") == F.col("_of_block")))
     placed = placed.withColumn("mix_position", F.col("slot") * block_rows + F.col("_number") % block_rows)
     return placed.select(*docs.columns, *made)
 

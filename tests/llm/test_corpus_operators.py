@@ -111,15 +111,17 @@ def test_aliases_share_verdicts(spark):
     assert {r["page_id"]: r["verdict"] for r in found} == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow", 6: "block"}
 
 
-def test_mix_stays_within_a_block_of_its_weights():
-    quotas = source_mixing.slot_quotas({"a": 5, "b": 3, None: 1})
-    times = source_mixing.slot_times(quotas)
+@pytest.mark.parametrize("weights", [{"a": 5, "b": 3, None: 1}, {"a": 1 / 3, "b": 2 / 3 - 0.0001, "c": 0.0001}])
+def test_mix_stays_within_a_block_of_its_weights(weights):
+    slots, total = 20_000, sum(weights.values())
+    times = source_mixing.slot_times({k: int(slots * w / total) + 2 for k, w in weights.items()}, weights)
     order = {slot: k for k, rows in times.items() for slot, _, _ in rows}
-    assert sorted(order) == list(range(1000))
+    assert set(range(slots)) <= set(order) and len(order) == sum(map(len, times.values()))
+    assert all(release <= slot < deadline for rows in times.values() for slot, release, deadline in rows)
     taken = Counter()
-    for slot in range(1000):
+    for slot in range(slots):
         taken[order[slot]] += 1
-        assert all(abs(taken[k] - (slot + 1) * q / 1000) < 1 for k, q in quotas.items())
+        assert all(abs(taken[k] - (slot + 1) * w / total) < 1 for k, w in weights.items())
 
 
 def test_mix_and_shards_keep_every_row(docs):
