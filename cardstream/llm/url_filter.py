@@ -46,6 +46,32 @@ def address_of(url: Column) -> Column:
     return F.when(host_of(url) != "", F.concat(place, F.regexp_replace(query, r"[?&]$", "")))
 
 
+def link_target(target: Column, url: Column) -> Column:
+    """The full url that a link on the page ``url`` leads to, or nothing if the link is empty."""
+    site, path = F.concat(F.lit("http://"), host_of(url)), path_of(url)
+    folder = F.concat(F.lit("/"), F.regexp_extract(path, r"(?s)^/(.*/)", 1))
+    full = (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+        .when(target.startswith("/"), F.concat(site, target))
+        .when(target.startswith("?"), F.concat(site, path, target))
+        .when(target.startswith("#"), url)
+        .when(target != "", F.concat(site, folder, target))
+    )
+    # Steps of one dot stay in a folder, and steps of two dots leave it.
+    steps = F.split(F.regexp_replace(path_of(full), r"(/\.\.?)$", "$1/"), "/")
+    taken = F.aggregate(
+        F.slice(steps, 2, F.size(steps)),
+        F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(step == ".", done)
+        .otherwise(F.concat(done, F.array(step))),
+    )
+    begin, end = (F.regexp_extract(full, r"(?s)^(.*?://[^/?#]*)[^?#]*(.*)$", k) for k in (1, 2))
+    dotted = path_of(full).rlike(r"/\.\.?(/|$)")
+    return F.when(dotted, F.concat(begin, F.lit("/"), F.array_join(taken, "/"), end)).otherwise(full)
+
+
 def _decide(host: Column, path: Column, rules: tuple) -> tuple[Column, Column]:
     """The longest fitting rule and its verdict, both null if none fits."""
     rule, verdict = F.lit(None).cast("string"), F.lit(None).cast("string")
@@ -69,10 +95,8 @@ def judge_pages(pages: DataFrame, url: str = "url", html: str = "html", rules: t
     judged = judged.withColumns({"_rule": rule, "_ruled": ruled})
 
     targets = F.array(*(F.regexp_extract(html, p, 1) for p in (_CANONICAL, _REFRESH)))
-    links = judged.where(F.lower(html).rlike("canonical|refresh")).select("_address", F.explode(targets).alias("target"))
-    # A target that starts with a slash is on the page's own host.
-    own = F.concat(F.lit("http://"), F.regexp_extract("_address", "^[^/?]*", 0), "target")
-    links = links.withColumn("target", F.when(F.col("target").startswith("/"), own).otherwise(F.col("target")))
+    links = judged.where(F.lower(html).rlike("canonical|refresh")).select("_address", F.col(url).alias("url"), F.explode(targets).alias("target"))
+    links = links.withColumn("target", link_target(F.col("target"), F.col("url")))
     links = links.select("_address", "target", address_of(F.col("target")).alias("other"))
     classes = components(links, "_address", "other").toDF("_address", "_class")
 
