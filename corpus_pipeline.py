@@ -16,16 +16,21 @@ from cardstream.llm.batches import ensure_checkpoint_folder
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects, and number the others' rows."""
     scored = pu_quality.score_quality(docs, pu_quality.fit_on_tables(spark, docs, sf_dir))
-    return scored.where("predicted = 1").select(*docs.columns)
+    good = scored.where("predicted = 1").select(*docs.columns)
+    return good.withColumn("row_number", F.monotonically_increasing_id())
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the least id."""
-    found = near_duplicates.find_near_duplicates(docs)
-    dropped = found.where("component_id <> doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of near copies, keep the row with the least id, and of those the first.
+
+    Ids may repeat or be null, so rows are told apart by their stored ``row_number``.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number")
+    found = near_duplicates.find_near_duplicates(docs.select(key.alias("key"), "text"), key="key")
+    dropped = found.where("component_id.row_number <> key.row_number").select("key.row_number")
+    return docs.join(dropped, "row_number", "left_anti").select(*docs.columns).drop("row_number")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

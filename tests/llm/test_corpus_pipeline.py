@@ -15,3 +15,12 @@ def test_shards_keep_the_order_of_the_mix(spark, scratch):
     for shard in range(24):
         own = sorted((r["position"], place[r["doc_id"]]) for r in found if r["shard"] == shard)
         assert [p for p, _ in own] == list(range(len(own))) and own == sorted(own, key=lambda x: x[1])
+
+
+def test_one_row_of_each_group_of_copies_is_kept(spark):
+    text, other = (" ".join(f"{c}{k}" for k in range(40)) for c in "ab")
+    rows = [(1, text), (1, text), (None, text), (2, text), (2, other), (None, "c d"), (None, "c d"), (3, None), (3, "")]
+    docs = spark.createDataFrame([(*r, n) for n, r in enumerate(rows)], "doc_id long, text string, row_number long")
+    found = corpus_pipeline.keep_one_of_copies(spark, docs, "").collect()
+    kept = [(1, text), (2, other), (None, "c d"), (3, None), (3, "")]
+    assert sorted(map(str, found)) == sorted(f"Row(doc_id={i}, text={t!r})" for i, t in kept)
