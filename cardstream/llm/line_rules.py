@@ -2,7 +2,8 @@
 
 Lines are normalised (ASCII case, digits and blanks do not count) and hashed. A line found in more
 than a set number of different texts of one host is boilerplate there: it goes from all texts but
-one, so that no passage vanishes from the corpus. A document that loses most of its words that way
+one, so that no passage vanishes from the corpus. Long lines hardly recur by chance, so few texts are
+enough for them, and those of all hosts count together. A document that loses most of its words that way
 is depleted and rejected.
 """
 
@@ -22,6 +23,9 @@ from cardstream.llm.batches import add_text_columns, saved
 
 #: A line in more different texts of one host than this is boilerplate.
 MOST_TEXTS = 20
+#: A line of this many words is long; it is boilerplate in more different texts of all hosts than this.
+LONG_WORDS = 50
+MOST_TEXTS_LONG = 2
 #: A document is depleted when less than this share of its words is left.
 LEAST_LEFT = 0.3
 #: Up to this many texts with boilerplate, their lines are sent to all tasks; beyond it, tables are joined.
@@ -36,7 +40,7 @@ _NOT_NEWLINE = text_arrays.byte_table(separators=b"\n")
 
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "text_hash long, lines array<long>"
+    "text_hash long, lines array<struct<hash: long, words: int>>"
 )
 
 
@@ -49,20 +53,20 @@ def _groups(values: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _lines(texts: text_arrays.Texts, found: text_arrays.Words) -> tuple[np.ndarray, ...]:
-    """Starts, ends and texts of the lines that hold a word, and hashes of the normalised lines."""
+    """Starts, ends and texts of the lines that hold a word, and hashes and words of the normalised lines."""
     starts, ends, line_text = text_arrays.spans(texts, _NOT_NEWLINE)
     low, high = np.searchsorted(found.starts, starts), np.searchsorted(found.starts, ends)
     full = high > low
     starts, ends, line_text, low, high = (x[full] for x in (starts, ends, line_text, low, high))
     alike = text_arrays.Texts(texts.rows, _DIGITS_ALIKE[texts.data], texts.offsets)
     hashes = text_arrays.span_hashes(text_arrays.prefix_hashes(text_arrays.words(alike).hashes), low, high)
-    return starts, ends, line_text, hashes
+    return starts, ends, line_text, hashes, high - low
 
 
 def measure_texts(column: pa.Array) -> list[pa.Array]:
-    """The rule measures of each text, its hash, and its distinct normalised lines."""
+    """The rule measures of each text, its hash, and its distinct normalised lines with their words."""
     counts = np.zeros((6, len(column)), np.int64)
-    line_hashes, line_counts = [], []
+    line_hashes, line_words, line_counts = [], [], []
     for texts in text_arrays.chunks(column):
         n = len(texts)
         prefix = text_arrays.prefix_hashes(texts.data)
@@ -77,13 +81,14 @@ def measure_texts(column: pa.Array) -> list[pa.Array]:
         for k in range(3):
             in_repeat[repeated + k] = True
 
-        starts, ends, line_text, line = _lines(texts, found)
+        starts, ends, line_text, line, n_words = _lines(texts, found)
         exact = text_arrays.span_hashes(prefix, starts, ends)
         order, begins = _groups(exact, line_text)
         again = np.bincount(line_text, minlength=n) - np.bincount(line_text[order][begins], minlength=n)
 
         order, begins = _groups(line, line_text)
         line_hashes.append(line[order][begins].view(np.int64))
+        line_words.append(n_words[order][begins])
         line_counts.append(np.bincount(line_text[order][begins], minlength=n))
 
         spans = texts.offsets
@@ -95,9 +100,12 @@ def measure_texts(column: pa.Array) -> list[pa.Array]:
             np.bincount(found.text[in_repeat], minlength=n),
             text_arrays.span_hashes(prefix, spans[:-1], spans[1:]).view(np.int64),
         ]
-    hashes, per_text = (np.concatenate([np.zeros(0, np.int64), *parts]) for parts in (line_hashes, line_counts))
+    hashes, words, per_text = (
+        np.concatenate([np.zeros(0, np.int64), *parts]) for parts in (line_hashes, line_words, line_counts)
+    )
+    lines = pa.StructArray.from_arrays([pa.array(hashes), pa.array(words.astype(np.int32))], names=["hash", "words"])
     offsets = np.concatenate(([0], np.cumsum(per_text))).astype(np.int32)
-    return [*(pa.array(x) for x in counts), pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes))]
+    return [*(pa.array(x) for x in counts), pa.ListArray.from_arrays(pa.array(offsets), lines)]
 
 
 def remove_lines(column: pa.Array, removed: pa.Array) -> tuple[pa.Array, pa.Array]:
@@ -107,7 +115,7 @@ def remove_lines(column: pa.Array, removed: pa.Array) -> tuple[pa.Array, pa.Arra
     listed = np.sort(listed.view(np.uint64) ^ text_arrays.mix(of_text + np.uint64(1)))
     for texts in text_arrays.chunks(column):
         if len(listed):
-            starts, ends, line_text, line = _lines(texts, text_arrays.words(texts))
+            starts, ends, line_text, line, _ = _lines(texts, text_arrays.words(texts))
             line = line ^ text_arrays.mix((line_text + texts.rows.start).astype(np.uint64) + np.uint64(1))
             gone = listed[np.minimum(np.searchsorted(listed, line), len(listed) - 1)] == line
             starts, ends, line_text = starts[gone], ends[gone], line_text[gone]
@@ -143,12 +151,16 @@ def judge_documents(docs: DataFrame, text: str = "text", host: str = "source") -
     """
     place = F.xxhash64(F.col(host), "text_hash").alias("_place")
     measured = add_text_columns(docs.select(text, host), text, _MEASURES, measure_texts, keep_text=False)
-    lines = saved(measured.select(place, "text_hash", F.col(host).alias("host"), F.explode("lines").alias("hash")))
-    lines = lines.withColumn("line", F.xxhash64("host", "hash"))
+    lines = saved(measured.select(place, "text_hash", F.col(host).alias("host"), F.explode("lines").alias("line")))
+    long = F.col("line.words") >= LONG_WORDS
+    line = F.when(long, F.xxhash64("line.hash")).otherwise(F.xxhash64("host", "line.hash"))
+    most = F.when(long, MOST_TEXTS_LONG).otherwise(MOST_TEXTS)
+    lines = lines.select("_place", "text_hash", F.col("line.hash").alias("hash"), line.alias("line"), most.alias("most"))
     common = (
         lines.groupBy("line")
-        .agg(F.count_distinct("text_hash").alias("texts"), F.min("text_hash").alias("keeper"))
-        .where(F.col("texts") > MOST_TEXTS)
+        .agg(F.count_distinct("text_hash").alias("texts"), F.min("text_hash").alias("keeper"), F.max("most").alias("most"))
+        .where("texts > most")
+        .select("line", "keeper")
     )
     removed = lines.join(common, "line").where("text_hash <> keeper")
     removed = saved(removed.groupBy("_place").agg(F.collect_set("hash").alias("_removed")))

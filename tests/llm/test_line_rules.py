@@ -20,5 +20,14 @@ def test_boilerplate_lines_leave_the_text(spark):
 def test_removed_lines_take_their_newline():
     texts = pa.array(["a\nb\nc", "b", None, "", "c\nb"])
     hashes = line_rules.measure_texts(pa.array(["b"]))[-1][0].as_py()
+    hashes = [x["hash"] for x in hashes]
     left, words = line_rules.remove_lines(texts, pa.array([hashes, hashes, None, None, None], pa.list_(pa.int64())))
     assert left.to_pylist() == ["a\nc", "", None, "", "c\nb"] and words.to_pylist() == [2, 0, 0, 0, 2]
+
+
+def test_long_lines_count_over_all_hosts(spark):
+    passage, short = " ".join(["word"] * 50), " ".join(["word"] * 49)
+    rows = [(k, f"h{k}", f"{line}\n{name}") for k, (line, name) in enumerate([(passage, "a"), (passage, "b"), (passage, "c"), (short, "d"), (short, "e"), (short, "f")])]
+    found = line_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    left = {r["doc_id"]: r["left_words"] for r in found}
+    assert sorted(left[k] for k in range(3)) == [1, 1, 51] and [left[k] for k in range(3, 6)] == [50, 50, 50]
