@@ -1,11 +1,11 @@
 """Near-duplicate texts by SimHash: fingerprints of word shingles that differ in few bits.
 
 All fingerprints are compared with each other, exactly, tile by tile with exclusive-or and bit counts.
-They are sorted by the population counts of their eight bytes, so the fingerprints of a tile have
-similar counts. Two fingerprints differ in at least as many bits as their counts do, so most pairs of
-tiles are skipped unread. Tiles of some ten thousand fingerprints are dealt to tasks, and each task
-cuts them into small ones. What remains still grows with the square of the distinct fingerprints,
-at about a hundredth of all pairs or less for large tables.
+They are sorted by the population counts of their halves, quarters and bytes, so the fingerprints of a
+tile have similar counts. Two fingerprints differ in at least as many bits as the counts of their parts
+do, so pairs of tiles whose counts are further apart are skipped unread. Large blocks are dealt to
+tasks, and each task cuts them into small tiles. What remains still grows with the square of the
+distinct fingerprints, with an ever smaller factor.
 """
 
 from __future__ import annotations
@@ -26,14 +26,18 @@ SHINGLE_WORDS = 3
 #: Fingerprints that differ in at most this many bits are linked.
 RADIUS = 3
 
-#: Fingerprints dealt to tasks together. There are never more than ``_MOST_BLOCKS`` such blocks.
-_BLOCK_SIZE = 1 << 15
-_MOST_BLOCKS = 1024
+#: Fingerprints are dealt to tasks in this many blocks at least and at most, and of this size between.
+_LEAST_BLOCKS, _BLOCK_SIZE, _MOST_BLOCKS = 16, 1 << 22, 1024
 #: Side lengths of the tiles that are compared at once.
 _TILE = (256, 1024)
 #: Links that a task gathers before it reduces them.
 _HELD_LINKS = 1_000_000
 
+#: Parts of a fingerprint whose bits are counted, as widths and lowest bits: halves, quarters and bytes.
+_PARTS = [(width, low) for width in (32, 16, 8) for low in range(64 - width, -1, -width)]
+#: The counts of every second part follow from those of the wider parts.
+_SORTED_BY = [k for k, (width, low) in enumerate(_PARTS) if width == 32 or low // width % 2]
+
 
 def fingerprint_text(text: bytes, words: int = SHINGLE_WORDS) -> int:
     """SimHash of a text: each bit is the majority among the hashes of its shingles, repeats included."""
@@ -66,17 +70,18 @@ def _fingerprints(column: pa.Array) -> list:
 
 
 def _populations(fingerprints: np.ndarray) -> np.ndarray:
-    """Population counts of the eight bytes of each fingerprint, the highest byte first."""
-    return np.bitwise_count(fingerprints.astype(">u8").view(np.uint8).reshape(-1, 8)).astype(np.int64)
+    """How many bits are set in each part of each fingerprint."""
+    masked = [fingerprints >> np.uint64(low) & np.uint64((1 << width) - 1) for width, low in _PARTS]
+    return np.bitwise_count(np.stack(masked, axis=1)).astype(np.int64)
 
 
 def near_tiles(low_a: np.ndarray, high_a: np.ndarray, low_b: np.ndarray, high_b: np.ndarray, radius: int) -> np.ndarray:
-    """Which pairs of tiles can hold fingerprints within ``radius``, from the bounds of their counts."""
-    apart = np.zeros((len(low_a), len(low_b)), np.int64)
-    for k in range(low_a.shape[1]):
+    """Which pairs of tiles can hold fingerprints within ``radius``, from the bounds of their parts' counts."""
+    apart = {width: np.zeros((len(low_a), len(low_b)), np.int64) for width, _ in _PARTS}
+    for k, (width, _) in enumerate(_PARTS):
         above, below = low_a[:, None, k] - high_b[None, :, k], low_b[None, :, k] - high_a[:, None, k]
-        apart += np.maximum(0, np.maximum(above, below))
-    return apart <= radius
+        apart[width] += np.maximum(0, np.maximum(above, below))
+    return np.all([total <= radius for total in apart.values()], axis=0)
 
 
 def _tile_bounds(fingerprints: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,7 +111,7 @@ def close_pairs(a: np.ndarray, b: np.ndarray, radius: int) -> tuple[np.ndarray,
     links, held = [(a[:0], a[:0])], 0
     for i, j in zip(*np.nonzero(near_tiles(*bounds_a, *bounds_b, radius)), strict=True):
         x, y = a[begins_a[i] : begins_a[i] + _TILE[0]], b[begins_b[j] : begins_b[j] + _TILE[1]]
-        row, column = np.nonzero(np.bitwise_count(x[:, None] ^ y[None, :]) <= radius)
+        row, column = np.divmod(np.flatnonzero(np.bitwise_count(x[:, None] ^ y[None, :]) <= radius), len(y))
         other = x[row] != y[column]
         links.append((x[row[other]], y[column[other]]))
         held += np.count_nonzero(other)
@@ -116,31 +121,45 @@ def close_pairs(a: np.ndarray, b: np.ndarray, radius: int) -> tuple[np.ndarray,
     return _stars(*(np.concatenate(side) for side in zip(*links, strict=True)))
 
 
-def _byte_population(k: int) -> Column:
-    """Population count of the ``k``-th byte of a fingerprint, from the highest."""
-    return F.bit_count(F.shiftrightunsigned("fingerprint", 56 - 8 * k).bitwiseAND(F.lit(255)))
+def _population(k: int) -> Column:
+    """How many bits are set in the ``k``-th part of ``fingerprint``."""
+    width, low = _PARTS[k]
+    return F.bit_count(F.shiftrightunsigned("fingerprint", low).bitwiseAND(F.lit((1 << width) - 1)))
 
 
-def link_fingerprints(distinct: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """Links (``node``, ``least``) that connect all fingerprints within ``radius`` bits of each other.
+def _deal(bounds: list, radius: int) -> list[tuple[int, int, bool]]:
+    """Which sorted pieces (``piece``, count, least and greatest populations) are compared in which task.
 
-    ``distinct`` holds each ``fingerprint`` once. Only the bounds of the blocks' population counts, at
-    most 1,024 rows, pass through Spark's driver.
+    Pieces that follow each other form blocks of equal size. Each block has a task of its own, stays
+    there for half of its pairs and visits the other blocks' tasks for the rest.
     """
-    blocks = min(_MOST_BLOCKS, -(-distinct.count() // _BLOCK_SIZE)) or 1
-    order = [*(_byte_population(k) for k in range(8)), F.col("fingerprint")]
-    placed = distinct.select("fingerprint").repartitionByRange(blocks, *order).sortWithinPartitions(*order)
-    placed = saved(placed.withColumn("block", F.spark_partition_id()))
-    sides = [f(_byte_population(k)) for f in (F.min, F.max) for k in range(8)]
-    bounds = placed.groupBy("block").agg(*(c.alias(f"c{k}") for k, c in enumerate(sides))).orderBy("block").collect()
-    numbers = np.array([r[0] for r in bounds], np.int64)
-    low, high = (np.array([r[k : k + 8] for r in bounds], np.int64).reshape(-1, 8) for k in (1, 9))
+    if not bounds:
+        return []
+    sizes = np.array([r[1] for r in bounds], np.int64)
+    blocks = min(_MOST_BLOCKS, max(_LEAST_BLOCKS, -(-int(sizes.sum()) // _BLOCK_SIZE)))
+    _, begins, block = np.unique((np.cumsum(sizes) - sizes) * blocks // sizes.sum(), return_index=True, return_inverse=True)
+    counts = np.array([r[2:] for r in bounds], np.int64)
+    low = np.minimum.reduceat(counts[:, : len(_PARTS)], begins)
+    high = np.maximum.reduceat(counts[:, len(_PARTS) :], begins)
     i, j = np.nonzero(np.triu(near_tiles(low, high, low, high, radius)))
-    # Every block stays at home for about half of its pairs, and visits the others' tasks for the rest.
     stays = (i + j) % 2 == 1
     home, visitor = np.where(stays, i, j), np.where(stays, j, i)
-    visits = list(zip(numbers[visitor].tolist(), numbers[home].tolist(), (home != visitor).tolist(), strict=True))
-    visits = distinct.sparkSession.createDataFrame(visits, "block int, home int, visits boolean")
+    return [(r[0], int(h), bool(h != v)) for h, v in zip(home, visitor, strict=True) for r in bounds[slice(*np.searchsorted(block, [v, v + 1]))]]
+
+
+def link_fingerprints(distinct: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """Links (``node``, ``least``) that connect all fingerprints within ``radius`` bits of each other.
+
+    ``distinct`` holds each ``fingerprint`` once. Only bounds of population counts, one row for each of
+    at most 1,024 sorted pieces, pass through Spark's driver.
+    """
+    pieces = min(_MOST_BLOCKS, max(_LEAST_BLOCKS, -(-distinct.count() // _BLOCK_SIZE)))
+    order = [*(_population(k) for k in _SORTED_BY), F.col("fingerprint")]
+    placed = distinct.select("fingerprint").repartitionByRange(pieces, *order).sortWithinPartitions(*order)
+    placed = saved(placed.withColumn("piece", F.spark_partition_id()))
+    sides = [f(_population(k)).alias(f"{f.__name__}{k}") for f in (F.min, F.max) for k in range(len(_PARTS))]
+    bounds = placed.groupBy("piece").agg(F.count("*").alias("size"), *sides).orderBy("piece").collect()
+    visits = distinct.sparkSession.createDataFrame(_deal(bounds, radius), "piece int, home int, visits boolean")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         home, own = None, np.zeros(0, np.uint64)
@@ -162,7 +181,7 @@ def link_fingerprints(distinct: DataFrame, radius: int = RADIUS) -> DataFrame:
                         [pa.array(nodes.view(np.int64)), pa.array(least.view(np.int64))], names=["node", "least"]
                     )
 
-    dealt = placed.join(F.broadcast(visits), "block").select("home", "visits", "fingerprint")
+    dealt = placed.join(F.broadcast(visits), "piece").select("home", "visits", "fingerprint")
     dealt = dealt.repartition("home").sortWithinPartitions("home", "visits", *order)
     return dealt.mapInArrow(compare, "node long, least long")
 

@@ -41,7 +41,7 @@ def test_texts_match_brute_force(spark):
 
 
 def test_blocks_and_tiles_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr(simhash, "_BLOCK_SIZE", 150)
+    monkeypatch.setattr(simhash, "_TILE", (16, 32))
     monkeypatch.setattr(simhash, "_HELD_LINKS", 50)
     draw = random.Random(5)
     values = [draw.getrandbits(64) for _ in range(700)]
