@@ -162,12 +162,13 @@ def _texts_of(docs: DataFrame, text: str, words: int, sets: DataFrame) -> DataFr
     return texts.join(F.broadcast(sets) if few else sets, "node")
 
 
-def _group_links(docs: DataFrame, text: str, words: int, similar: int) -> DataFrame:
-    """Links (``node``, ``least``) that bring all similar sets into one component.
+def _group_links(docs: DataFrame, text: str, words: int, similar: int) -> tuple[DataFrame, DataFrame]:
+    """Links (``node``, ``least``) that bring all similar sets into one component, and the linked texts.
 
     Texts that merely quote the same passage also have some equal parts. A set whose parts shared
     with any other weigh less than 1 is similar to none. Such sets are found first, and groups are then
-    formed of the others alone, so that no link runs through a set that is left out.
+    formed of the others alone, so that no link runs through a set that is left out. The texts of those
+    are stored with their ``node``, so that later steps neither read nor hash the rest again.
     """
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, text, words))
 
@@ -194,9 +195,10 @@ def _group_links(docs: DataFrame, text: str, words: int, similar: int) -> DataFr
 
     weighed = shared_parts(docs).groupBy("node").agg(F.sum("weight").alias("total"))
     similar_sets = saved(weighed.where("total > 0.999").select("node"))
-    shared = saved(shared_parts(_texts_of(docs, text, words, similar_sets)).select("part", "node"))
+    texts = saved(_texts_of(docs, text, words, similar_sets).select("node", text))
+    shared = saved(shared_parts(texts).select("part", "node"))
     least = shared.groupBy("part").agg(F.min("node").alias("least"))
-    return shared.join(least, "part").select("node", "least").distinct()
+    return shared.join(least, "part").select("node", "least").distinct(), texts
 
 
 def _batch(parts: np.ndarray, nodes: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
@@ -368,10 +370,10 @@ def find_near_duplicates(
     component of several rows unless all are null. Other columns of ``docs`` are not used.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    grouped = components(_group_links(rows, "text", words, similar), "node", "least")
-    grouped = grouped.select("node", F.col("root").alias("grp"))
-    sized = add_text_columns(rows, "text", _SET_COLUMNS, _measure_sets(words), keep_text=False)
-    texts = _texts_of(rows, "text", words, grouped)
+    links, texts = _group_links(rows, "text", words, similar)
+    grouped = components(links, "node", "least").select("node", F.col("root").alias("grp"))
+    sized = saved(add_text_columns(rows, "text", _SET_COLUMNS, _measure_sets(words), keep_text=False))
+    texts = texts.join(grouped, "node")
     roots = _join_groups(texts.select("grp", "node", "text"), words, similar)
 
     least = sized.where("node is not null").groupBy("node").agg(F.min("key").alias("least"))
