@@ -33,32 +33,42 @@ _NUMBER_TEXT = r"^-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
 _INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def _end_mark(value: Column) -> Column:
+def end_mark(value: Column) -> Column:
+    """A text that depends on the whole payload, so that no payload can hold its own end mark."""
     return F.xxhash64(value).cast("string")
 
 
-def parse_elements(value: Column) -> Column:
-    """Payload bytes and an end mark, parsed together as an array of two structs."""
-    text = F.concat(F.lit("["), value.cast("string"), F.lit(f',{{"{_END}":"'), _end_mark(value), F.lit('"}]'))
+def parse_elements(value: Column, mark: Column) -> Column:
+    """Payload bytes and their end mark, parsed together as an array of two structs."""
+    text = F.concat(F.lit("["), value.cast("string"), F.lit(f',{{"{_END}":"'), mark, F.lit('"}]'))
     return F.from_json(text, _ELEMENTS_DDL, JSON_OPTIONS)
 
 
-def payload_object(value: Column, elements: Column) -> Column:
+def payload_object(value: Column, elements: Column, mark: Column) -> Column:
     """Struct of seven VARIANT fields when the bytes are UTF-8 JSON holding one object, else null."""
-    whole = (F.size(elements) == 2) & (F.get(elements, F.lit(1))[_END] == _end_mark(value))
+    whole = (F.size(elements) == 2) & (F.get(elements, F.lit(1))[_END] == mark)
     return F.when(whole & F.is_valid_utf8(value.cast("string")), F.get(elements, F.lit(0)))
 
 
+def missing_keys(value: Column, fields: dict[str, Column]) -> Column:
+    """Which of the fields' names the payload object lacks as keys, in order.
+
+    A field is also null when its value has no VARIANT form, such as an object that repeats a key. The
+    object's own keys are read only for payloads with a null field.
+    """
+    keys = F.map_keys(F.from_json(value.cast("string"), "map<string, string>", JSON_OPTIONS))
+    absent = F.array_except(F.array(*map(F.lit, fields)), keys)
+    complete = F.lit(True)
+    for v in fields.values():
+        complete &= v.isNotNull()
+    return F.when(complete, F.array().cast("array<string>")).otherwise(absent)
+
+
 def json_kind(v: Column) -> Column:
     """Spark's name for the JSON kind of a variant value, e.g. BIGINT, DECIMAL(5,2), STRING."""
     return F.schema_of_variant(v)
 
 
-def is_present(v: Column) -> Column:
-    """The key exists in the object; a JSON null counts as present."""
-    return v.isNotNull()
-
-
 def is_json_null(v: Column) -> Column:
     return F.coalesce(F.is_variant_null(v), F.lit(False))
 
@@ -85,21 +95,23 @@ def json_double(v: Column) -> Column:
     return F.when(is_json_number(v), F.try_variant_get(v, "$", "double"))
 
 
-def json_decimal(v: Column) -> Column:
+def json_decimal(v: Column, written: Column) -> Column:
     """DECIMAL(38,2) of a finite JSON number, rounded once and half away from zero.
 
-    Null when it does not fit. Decimal and integer literals round as written; a literal Spark kept as a double (exponent
-    form or more than 38 digits) converts through its shortest decimal representation.
+    Null when it does not fit. A number in exponent form or of more than 38 digits is held as a double,
+    so its value is taken from ``written``, which is evaluated only for such numbers of usual size.
     """
     kind = json_kind(v)
-    from_exact = F.try_variant_get(v, "$", "decimal(38,2)")
-    as_double = F.try_variant_get(v, "$", "double")
-    finite = ~F.isnan(as_double) & (F.abs(as_double) != F.lit(float("inf")))
-    from_double = F.when(finite, as_double.try_cast("decimal(38,18)"))
-    return (
-        F.when(kind.isin(*_INTEGER_KINDS) | kind.startswith("DECIMAL"), from_exact)
-        .when(kind.isin("DOUBLE", "FLOAT"), from_double)
-    )
+    size = F.abs(F.try_variant_get(v, "$", "double"))
+    from_double = F.when(size < 0.001, F.lit(0).cast("decimal(38,2)")).when(size < 1e9, written)
+    return F.when(
+        kind.isin(*_INTEGER_KINDS) | kind.startswith("DECIMAL"), F.try_variant_get(v, "$", "decimal(38,2)")
+    ).when(kind.isin("DOUBLE", "FLOAT"), from_double)
+
+
+def written_decimal(value: Column, name: str) -> Column:
+    """DECIMAL(38,2) of the number that the payload's text gives for a key, rounded once."""
+    return F.from_json(value.cast("string"), f"struct<{name}: decimal(38,2)>", JSON_OPTIONS)[name]
 
 
 def json_string(v: Column) -> Column:

@@ -33,13 +33,9 @@ REJECT_REASONS = (
 )
 
 
-def _fits_text(v: Column, limit: int) -> Column:
-    text = payload.json_string(v)
-    return text.isNotNull() & (F.char_length(text) <= limit)
-
-
-def _nullable_text_ok(v: Column, limit: int) -> Column:
-    return payload.is_json_null(v) | F.coalesce(_fits_text(v, limit), F.lit(False))
+def _fits(name: str, limit: int) -> Column:
+    """Whether a decoded text is there and has at most ``limit`` characters."""
+    return F.coalesce(F.char_length(name) <= limit, F.lit(False))
 
 
 def inspect_messages(messages: DataFrame, quoted_numbers: bool = False) -> DataFrame:
@@ -51,68 +47,53 @@ def inspect_messages(messages: DataFrame, quoted_numbers: bool = False) -> DataF
     ``event_time`` TIMESTAMP, ``missing_keys`` and ``reject_reason`` (null when valid).
     With ``quoted_numbers`` the ids and the amount may also be numbers sent as text.
     """
-    elements = messages.select(
-        *POSITION,
-        "log_time",
-        "value",
-        payload.parse_elements(F.col("value")).alias("_elements"),
-        F.spark_partition_id().alias("_task"),
-    )
-    parsed = elements.withColumn("_p", payload.payload_object(F.col("value"), F.col("_elements")))
+    value, mark = F.col("value"), F.col("_mark")
+    envelope = (*POSITION, "log_time", "value")
+    marked = messages.select(*envelope, payload.end_mark(value).alias("_mark"))
+    elements = marked.select(*envelope, "_mark", payload.parse_elements(value, mark).alias("_elements"))
+    parsed = elements.select(*envelope, payload.payload_object(value, F.col("_elements"), mark).alias("_p"))
     p = F.col("_p")
-    # "_task >= 0" always holds. Being non-deterministic, it stops Catalyst from pushing
-    # filters on decoded columns below this projection, which would parse every payload
-    # twice (once in the filter, once here).
-    obj = p.isNotNull() & (F.col("_task") >= 0)
     v = {name: p[name] for name in MESSAGE_FIELDS}
+    written = payload.written_decimal(value, "amount")
     if quoted_numbers:
+        written = F.coalesce(payload.json_string(v["amount"]).try_cast("decimal(38,2)"), written)
         v |= {name: payload.unquoted_number(v[name]) for name in ("transaction_id", "account_id", "amount")}
 
-    def only_object(c: Column) -> Column:
-        return F.when(obj, c)
-
     decoded = parsed.select(
-        *POSITION,
-        "log_time",
-        "value",
-        obj.alias("is_object"),
-        only_object(payload.json_int32(v["transaction_id"])).alias("transaction_id"),
-        only_object(payload.json_int32(v["account_id"]).cast("int")).alias("account_id"),
-        only_object(payload.json_double(v["amount"])).alias("amount"),
-        only_object(payload.json_string(v["merchant"])).alias("merchant"),
-        only_object(payload.json_string(v["timestamp"])).alias("timestamp"),
-        only_object(payload.json_string(v["location"])).alias("location"),
-        only_object(payload.json_string(v["transaction_type"])).alias("transaction_type"),
-        only_object(money.to_cents(payload.json_decimal(v["amount"]))).alias("amount_cents"),
-        only_object(
-            F.array_compact(
-                F.array(*[F.when(~payload.is_present(v[k]), F.lit(k)) for k in MESSAGE_FIELDS])
-            )
-        ).alias("missing_keys"),
-        only_object(_fits_text(v["merchant"], MERCHANT_MAX_CHARS)).alias("_merchant_ok"),
-        only_object(_nullable_text_ok(v["location"], LOCATION_MAX_CHARS)).alias("_location_ok"),
-        only_object(_nullable_text_ok(v["transaction_type"], TRANSACTION_TYPE_MAX_CHARS)).alias(
-            "_type_ok"
-        ),
+        *envelope,
+        p.isNotNull().alias("_parsed"),
+        payload.json_int32(v["transaction_id"]).alias("transaction_id"),
+        payload.json_int32(v["account_id"]).cast("int").alias("account_id"),
+        payload.json_double(v["amount"]).alias("amount"),
+        payload.json_string(v["merchant"]).alias("merchant"),
+        payload.json_string(v["timestamp"]).alias("timestamp"),
+        payload.json_string(v["location"]).alias("location"),
+        payload.json_string(v["transaction_type"]).alias("transaction_type"),
+        money.to_cents(payload.json_decimal(v["amount"], written)).alias("amount_cents"),
+        F.when(p.isNotNull(), payload.missing_keys(value, v)).alias("missing_keys"),
+        payload.is_json_null(v["location"]).alias("_no_location"),
+        payload.is_json_null(v["transaction_type"]).alias("_no_type"),
+        F.spark_partition_id().alias("_task"),
     )
+    # "_task >= 0" always holds. As it is not deterministic, Catalyst keeps filters on decoded
+    # columns above that projection; below it, they would decode every payload a second time.
+    is_object = F.col("_parsed") & (F.col("_task") >= 0)
     ts_text = F.col("timestamp")
     wall = timetext.wall_clock(ts_text)
     reason = (
-        F.when(~F.col("is_object"), F.lit("malformed"))
+        F.when(~is_object, F.lit("malformed"))
         .when(F.size("missing_keys") > 0, F.lit("missing_key"))
         .when(F.col("transaction_id").isNull(), F.lit("transaction_id"))
         .when(F.col("account_id").isNull(), F.lit("account_id"))
         .when(F.col("amount_cents").isNull(), F.lit("amount"))
-        .when(~F.coalesce(F.col("_merchant_ok"), F.lit(False)), F.lit("merchant"))
+        .when(~_fits("merchant", MERCHANT_MAX_CHARS), F.lit("merchant"))
         .when(wall.isNull(), F.lit("timestamp"))
-        .when(~F.col("_location_ok"), F.lit("location"))
-        .when(~F.col("_type_ok"), F.lit("transaction_type"))
+        .when(~F.col("_no_location") & ~_fits("location", LOCATION_MAX_CHARS), F.lit("location"))
+        .when(~F.col("_no_type") & ~_fits("transaction_type", TRANSACTION_TYPE_MAX_CHARS), F.lit("transaction_type"))
     )
     return decoded.select(
-        *POSITION,
-        "log_time",
-        "value",
-        "is_object",
+        *envelope,
+        is_object.alias("is_object"),
         *DECODED_FIELDS,
         "amount_cents",
         wall.alias("wall_time"),

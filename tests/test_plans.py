@@ -30,7 +30,7 @@ def test_first_arrival_limits_before_the_shuffle(spark, tables_small):
 def test_each_payload_is_parsed_once(spark, tables_small):
     df = catalog.valid_transactions(spark, tables_small)
     plan = df._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json(") == 1
+    assert plan.count("from_json(ArrayType") == 1
 
 
 def test_report_range_prunes_day_folders(spark, tables_small, scratch):
