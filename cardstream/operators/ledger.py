@@ -34,11 +34,9 @@ def stored_ids(ledger: DataFrame) -> DataFrame:
 def new_transactions(first: DataFrame, ledger: DataFrame) -> DataFrame:
     """First arrivals whose id is not stored in ``ledger``, whatever the stored row's date.
 
-    The stored keys are first reduced to the batch's own, a join that Spark's adaptive planner
-    turns into a broadcast when the batch is small.
+    Only the id column of ``ledger`` is read, and ``first`` is evaluated once.
     """
-    stored = stored_ids(ledger).join(first.select("transaction_id"), "transaction_id", "left_semi")
-    return first.join(stored, "transaction_id", "left_anti")
+    return first.join(stored_ids(ledger), "transaction_id", "left_anti")
 
 
 def greatest_id(table: DataFrame) -> Column:

@@ -15,7 +15,7 @@ from cardstream.operators import positions
 from cardstream.operators.alerts import alert_reason
 from cardstream.operators.codec import POSITION, inspect_messages
 from cardstream.operators.quality import rejects_from_inspected, valid_from_inspected
-from cardstream.plans.ingest import run_batch, stage_inspected
+from cardstream.plans.ingest import late_alerts, run_batch, stage_inspected
 from cardstream.schema import ALERT_COLUMNS
 from cardstream.sources.store import TableStore, is_written, remove_folder
 
@@ -92,8 +92,8 @@ def backfill_alerts(store: TableStore, rule: AlertRule = DEFAULT_RULE) -> DataFr
         F.localtimestamp().alias("alert_timestamp"),
         *(F.lit(None).cast(kind).alias(name) for name, kind in zip(POSITION, ("int", "bigint"), strict=True)),
     )
-    written, top = store.write_rows_with_max("alerts", batch_id, rows, "id")
-    store.commit(batch_id, {"ledger_max_id": ledger_after, "alerts_max_id": top or alerts_after})
+    written, taken = store.write_rows("alerts", batch_id, rows, top=F.max("id"))
+    store.commit(batch_id, {"ledger_max_id": ledger_after, "alerts_max_id": taken["top"] or alerts_after})
     return (rows.limit(0) if written is None else written).select(*ALERT_COLUMNS)
 
 
@@ -101,7 +101,9 @@ def recover_rejects(store: TableStore, messages: DataFrame) -> DataFrame:
     """Load rejected messages whose only fault is a number sent as text; returns the new transactions.
 
     Transactions that are stored or have a message valid as sent are not added again. Messages with
-    any other fault go to the rejects table with the reason they were first rejected for.
+    any other fault go to the rejects table with the reason they were first rejected for, unless they
+    are there already. Recovered messages no longer count as rejects, and alerts that waited for a
+    recovered transaction are stored. A second run adds nothing.
     """
     store = store.for_job("recovery")
     batch_id = store.last_batch("recovery") + 1
@@ -115,8 +117,16 @@ def recover_rejects(store: TableStore, messages: DataFrame) -> DataFrame:
     new = store.spark.read.parquet(kept)
 
     ledger_after, alerts_after = store.max_ids()
-    _, top = store.write_rows_with_max("ledger", batch_id, ledger_ops.ledger_rows(new, ledger_after), "id")
-    store.write_rows("rejects", batch_id, rejects.join(recovered.select(*POSITION), list(POSITION), "left_anti"))
-    store.commit(batch_id, {"ledger_max_id": top or ledger_after, "alerts_max_id": alerts_after})
+    at = list(POSITION)
+    unstored = rejects.join(store.rejects().select(*at, "reject_reason"), [*at, "reject_reason"], "left_anti")
+    store.write_rows("rejects", batch_id, unstored.join(recovered.select(*at), at, "left_anti"))
+    store.write_rows("recovered", batch_id, recovered)
+    inserted, ledger = store.write_rows("ledger", batch_id, ledger_ops.ledger_rows(new, ledger_after), top=F.max("id"))
+    late, n_late = (None, 0) if inserted is None else late_alerts(store, inserted, alerts_after)
+    if late is not None:
+        store.write_rows("alerts", batch_id, late)
+    store.commit(
+        batch_id, {"ledger_max_id": ledger["top"] or ledger_after, "alerts_max_id": alerts_after + n_late, "alerts_stored": n_late}
+    )
     remove_folder(store.spark, staged)
     return new.select(*ledger_ops.TRANSACTION_COLUMNS)

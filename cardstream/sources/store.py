@@ -18,8 +18,9 @@ The store may sit on top of tables stored before it existed (``ledger_base`` and
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,6 +45,12 @@ POSITIONS = T.StructType(
         T.StructField("next_offset", T.LongType()),
     ]
 )
+# Alerts whose transaction has not arrived yet.
+WAITING = T.StructType(
+    POSITION_FIELDS
+    + [T.StructField("log_time", T.TimestampType())]
+    + [ALERTS[name] for name in ("transaction_id", "account_id", "amount", "alert_reason")]
+)
 MARKER = T.StructType(
     [
         T.StructField("received", T.LongType()),
@@ -59,6 +66,9 @@ MARKER = T.StructType(
     ]
 )
 
+# Why an alert without its transaction is among the rejects.
+ORPHAN_REASON = "orphan_alert"
+
 # The ingest jobs: the ledger loader, the fraud detector, or both in one pass.
 INGEST_JOBS = ("ledger", "alerts", "both")
 # All jobs that write to a store. Repairs number their batches apart from the ingest streams.
@@ -73,6 +83,8 @@ TABLE_LAYOUT = {
     "rejects": (REJECTS, False),
     "outcomes": (OUTCOMES, False),
     "positions": (POSITIONS, False),
+    "waiting": (WAITING, False),
+    "recovered": (T.StructType(POSITION_FIELDS), False),
 }
 
 
@@ -81,23 +93,18 @@ def organize_ledger(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn("day", F.col("timestamp").cast("date"))
 
 
-def write_organized(ledger: DataFrame, path: str, mode: str = "ignore") -> None:
+def write_organized(ledger: DataFrame, path: str, mode: str = "ignore", counted: Callable | None = None) -> None:
     """Write ledger rows partitioned by event day and sorted by account within each day.
 
     Rows are range-partitioned on (day, account_id, transaction_id): each task writes one
     contiguous slice of a day, files come out sorted by account, and a hot account is split
     across tasks by transaction id instead of landing in one task. ``mode="ignore"`` creates
-    the table only if it is absent.
+    the table only if it is absent. ``counted`` may add observed counts to the sorted rows.
     """
     organized = ledger if "day" in ledger.columns else organize_ledger(ledger)
     keys = ["day", "account_id", "transaction_id"]
-    (
-        organized.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .write.mode(mode)
-        .partitionBy("day")
-        .parquet(path)
-    )
+    ordered = organized.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    (counted(ordered) if counted else ordered).write.mode(mode).partitionBy("day").parquet(path)
 
 
 def _file_system(spark: SparkSession, path: str):
@@ -143,7 +150,13 @@ class TableStore:
 
     def for_job(self, job: str) -> TableStore:
         """The same store, as another job writes to it."""
-        return TableStore(self.spark, self.root, self.ledger_base, self.alerts_base, job)
+        store = TableStore(self.spark, self.root, self.ledger_base, self.alerts_base, job)
+        store._last = self._last
+        return store
+
+    def has_batches(self) -> bool:
+        """Whether any job has committed a batch."""
+        return any(self.last_batch(job) >= 0 for job in JOBS)
 
     # ------------------------------------------------------------ layout
 
@@ -246,11 +259,34 @@ class TableStore:
             return own
         return self.alerts_base.select(*ALERT_COLUMNS).unionByName(own)
 
+    def _late_alerts(self) -> DataFrame | None:
+        """Source positions of stored alerts that had to wait for their transaction; None if none can have."""
+        last = {job: self.last_batch(job) for job in JOBS}
+        if sum(last.values()) + len(JOBS) < 2 or not path_exists(self.spark, self.path("waiting")):
+            return None
+        waited = self._committed_rows("waiting").select("partition", "offset")
+        return self._committed_rows("alerts").select("partition", "offset").join(waited, ["partition", "offset"], "left_semi")
+
     def rejects(self) -> DataFrame:
-        return self._committed_rows("rejects").select(*REJECTS.fieldNames())
+        """Rejected messages not recovered since, and alerts whose transaction has not arrived so far."""
+        rows, late = self._committed_rows("rejects").select(*REJECTS.fieldNames()), self._late_alerts()
+        if self.last_batch("recovery") >= 0:
+            recovered = self._committed_rows("recovered").withColumn("_recovered", F.lit(True))
+            orphan = F.col("reject_reason") == ORPHAN_REASON
+            rows = rows.join(recovered, ["partition", "offset"], "left").where(F.col("_recovered").isNull() | orphan)
+            rows = rows.select(*REJECTS.fieldNames())
+        if late is None:
+            return rows
+        late = late.withColumn("reject_reason", F.lit(ORPHAN_REASON))
+        return rows.join(late, ["partition", "offset", "reject_reason"], "left_anti").select(*REJECTS.fieldNames())
 
     def outcomes(self) -> DataFrame:
-        return self._committed_rows("outcomes").select(*OUTCOMES.fieldNames())
+        """What became of each message so far; an alert may have been stored in a later batch than its message."""
+        rows, late = self._committed_rows("outcomes").select(*OUTCOMES.fieldNames()), self._late_alerts()
+        if late is None:
+            return rows
+        found = rows.join(late.withColumn("_late", F.lit("stored")), ["partition", "offset"], "left")
+        return found.withColumn("alert_outcome", F.coalesce("_late", "alert_outcome")).select(*OUTCOMES.fieldNames())
 
     def positions(self) -> DataFrame:
         """Per log partition, the next offset this job reads: one past its greatest stored offset.
@@ -290,37 +326,35 @@ class TableStore:
 
     # ------------------------------------------------------------ writes
 
-    def write_batch(self, table: str, batch_id: int, rows: DataFrame) -> None:
-        """Write one batch's rows for ``table``, replacing a half-written earlier attempt."""
+    def write_batch(self, table: str, batch_id: int, rows: DataFrame, **counts: Column) -> dict:
+        """Write one batch's rows for ``table``, replacing a half-written earlier attempt.
+
+        Returns the number of ``rows`` and the aggregates ``counts``, both taken while writing.
+        """
         schema, by_day = TABLE_LAYOUT[table]
-        out = rows.select(*schema.fieldNames())
-        target = self.batch_path(table, batch_id)
+        taken = Observation()
+
+        def counted(out: DataFrame) -> DataFrame:
+            return out.observe(taken, F.count(F.lit(1)).alias("rows"), *(c.alias(name) for name, c in counts.items()))
+
+        out, target = rows.select(*schema.fieldNames()), self.batch_path(table, batch_id)
         if by_day:
-            write_organized(out, target, mode="overwrite")
+            write_organized(out, target, mode="overwrite", counted=counted)
         else:
-            out.write.mode("overwrite").parquet(target)
+            counted(out).write.mode("overwrite").parquet(target)
+        return taken.get
 
-    def write_rows(self, table: str, batch_id: int, rows: DataFrame) -> DataFrame | None:
-        """Write one batch's rows and read them back; keep no folder when there are none.
+    def write_rows(self, table: str, batch_id: int, rows: DataFrame, **counts: Column) -> tuple[DataFrame | None, dict]:
+        """As ``write_batch``, also giving the written rows; keep no folder when there are none.
 
-        Later steps use the written rows instead of recomputing their plan. The folder
-        removed for an empty result is the one this call has just written.
+        Later steps use the written rows instead of recomputing their plan. The folder removed for an
+        empty result is the one this call has just written.
         """
-        written, _ = self.write_rows_with_max(table, batch_id, rows, None)
-        return written
-
-    def write_rows_with_max(
-        self, table: str, batch_id: int, rows: DataFrame, column: str | None
-    ) -> tuple[DataFrame | None, int | None]:
-        """As ``write_rows``, also returning the greatest ``column`` value (one scan)."""
-        self.write_batch(table, batch_id, rows)
-        written = self.read_batch(table, batch_id)
-        top = F.max(column) if column else F.lit(None)
-        count, greatest = written.agg(F.count(F.lit(1)), top).first()
-        if count == 0:
+        taken = self.write_batch(table, batch_id, rows, **counts)
+        if not taken["rows"]:
             remove_folder(self.spark, self.batch_path(table, batch_id))
-            return None, None
-        return written, greatest
+            return None, taken
+        return self.read_batch(table, batch_id), taken
 
     def read_batch(self, table: str, batch_id: int) -> DataFrame:
         schema, by_day = TABLE_LAYOUT[table]

@@ -174,19 +174,19 @@ def test_stream_restart_after_failure_between_writes(spark, tables_small, scratc
     source = FeedSource(kind="files", path=tables_small, file_glob="txn_messages.parquet")
     store = TableStore(spark, os.path.join(scratch, "store"), ledger, alerts)
     checkpoint = os.path.join(scratch, "ckpt")
-    original = TableStore.write_rows_with_max
+    original = TableStore.write_rows
 
-    def fail_on_alerts(self, table, batch_id, rows, column):
+    def fail_on_alerts(self, table, batch_id, rows, **counts):
         if table == "alerts":
             raise RuntimeError("simulated loss between the ledger and alert writes")
-        return original(self, table, batch_id, rows, column)
+        return original(self, table, batch_id, rows, **counts)
 
-    monkeypatch.setattr(TableStore, "write_rows_with_max", fail_on_alerts)
+    monkeypatch.setattr(TableStore, "write_rows", fail_on_alerts)
     query = jobs.stream_pipeline(spark, source, store, checkpoint, trigger=ONCE)
     with pytest.raises(Exception):
         query.awaitTermination()
     assert store.last_batch("both") == -1 and store.progress().count() == 0
-    monkeypatch.setattr(TableStore, "write_rows_with_max", original)
+    monkeypatch.setattr(TableStore, "write_rows", original)
     jobs.stream_pipeline(spark, source, store, checkpoint, trigger=ONCE).awaitTermination()
 
     clean = TableStore(spark, os.path.join(scratch, "clean"), ledger, alerts)
