@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,3 +49,24 @@ def top_rows(df: DataFrame, order: list[Column], n: int, name: str = "position")
     """The first ``n`` rows in ``order`` with their 1-based position; planned as a top-k."""
     top = df.orderBy(*order).limit(n)
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+_LONGEST_LOOK_BACK = 1 << 14  # days
+
+
+def newest_rows(
+    since: Callable[[dt.date | None], DataFrame], order: list[Column], n: int, today: dt.date | None = None
+) -> DataFrame:
+    """The first ``n`` rows in ``order``, newest first, from as few of the last days as hold them.
+
+    ``since`` gives the rows from a day on, or all rows for None; on tables laid out by day it opens
+    only the folders of these days. It is asked for one day before ``today``, then for 2, 4, 8 and so
+    on, until there are ``n`` rows. Rows dated later than ``today`` are always among them.
+    """
+    days, today = 1, today or dt.date.today()
+    while days <= _LONGEST_LOOK_BACK:
+        rows = since(today - dt.timedelta(days=days))
+        if len(rows.select(F.lit(1)).take(n)) == n:
+            return top_rows(rows, order, n)
+        days *= 2
+    return top_rows(since(None), order, n)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -141,13 +143,18 @@ def resume_feed_sql(group: str = "ledger-loader", start: str = "latest") -> str:
     )
 
 
-def kafka_starting_offsets(points: DataFrame, topic: str) -> str:
-    """``startingOffsets`` JSON for Spark's Kafka source from resume positions.
+# What Spark's Kafka source takes for a partition's first and end offset.
+_KAFKA_OFFSETS = {"earliest": -2, "latest": -1}
 
-    The positions table has one row per log partition, so collecting it is bounded by the
-    topic's partition count, never by the data.
-    """
-    import json
 
-    rows = points.select("partition", "resume_offset").collect()
-    return json.dumps({topic: {str(r["partition"]): int(r["resume_offset"]) for r in rows}})
+def kafka_starting_offsets(saved: DataFrame, topic: str, partitions: list[int], start: str = "latest") -> str:
+    """``startingOffsets`` JSON for Spark's Kafka source, which must name every partition of the topic.
+
+    ``saved`` has the next offset to read (``partition``, ``next_offset``). Listed partitions without
+    one begin as ``start`` says, and saved positions of partitions that the topic no longer has are
+    left out. There is one row per log partition to collect, whatever the data's size.
+    """
+    if start not in START_POLICIES:
+        raise ValueError(f"start policy must be one of {START_POLICIES}, got {start!r}")
+    known = {r["partition"]: r["next_offset"] for r in saved.select("partition", "next_offset").collect()}
+    return json.dumps({topic: {str(p): int(known.get(p, _KAFKA_OFFSETS[start])) for p in sorted(partitions)}})

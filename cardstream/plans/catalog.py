@@ -17,14 +17,14 @@ from cardstream.config import DEFAULT_AS_OF, DEFAULT_RULE
 from cardstream.operators import alerts as alert_ops
 from cardstream.operators import codec, ledger as ledger_ops, positions, quality, reports, surveillance
 from cardstream.plans import repair
-from cardstream.plans.dashboard import dashboard_panels, panel_rows
+from cardstream.plans.dashboard import dashboard_panels, newest_transactions, panel_rows
 from cardstream.plans.ingest import outcome_counts, plan_batch, run_batch, stage_inspected
 from cardstream.schema import ALERTS, LEDGER, LEDGER_COLUMNS
 from cardstream.sources.feed import FeedSource, ledger_messages, publish_feed
 from cardstream.sources.store import TableStore, organize_ledger, write_organized
 from cardstream.sources.tables import read_table
 from cardstream.streaming import jobs
-from cardstream.streaming.snapshots import SnapshotTable
+from cardstream.streaming.snapshots import DaySeries, SnapshotTable
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -239,6 +239,13 @@ def feed_totals(spark, tables_dir):
     )
 
 
+def recent_after_ingest(spark, tables_dir):
+    """Ingest the whole feed, then find the 20 newest transactions in the last days of the store."""
+    store = TableStore(spark, run_folder(spark, "recent_after_ingest"), _ledger(spark, tables_dir))
+    run_batch(store, _messages(spark, tables_dir), 0, mode="ledger")
+    return newest_transactions(store)
+
+
 def merchant_daily_volume(spark, tables_dir):
     """Transactions and rounded mean amount per merchant and event day."""
     return reports.merchant_daily_volume(_ledger(spark, tables_dir))
@@ -462,17 +469,6 @@ def stream_ingest_progress(spark, tables_dir):
     return store.progress()
 
 
-def preview_feed(spark, tables_dir):
-    """Run the preview job over the log; returns every decoded row (it prints 20 per batch)."""
-    root = run_folder(spark, "preview_feed")
-    query = jobs.preview_feed(
-        spark, _feed(tables_dir), f"{root}/checkpoint", keep_path=f"{root}/rows", trigger=ONCE
-    )
-    _await(query)
-    rows = spark.read.parquet(f"{root}/rows")
-    return rows.select(*jobs.PREVIEW_SCHEMA.fieldNames())
-
-
 def _ledger_stream(spark, tables_dir):
     return jobs.read_table_stream(spark, _stream_path(tables_dir, "txn_ledger"), LEDGER)
 
@@ -481,9 +477,9 @@ def _alert_stream(spark, tables_dir):
     return jobs.read_table_stream(spark, _stream_path(tables_dir, "alert_log"), ALERTS)
 
 
-def _snapshot_run(spark, job, schema, start) -> DataFrame:
+def _live_run(spark, job, schema, start, kind=SnapshotTable) -> DataFrame:
     root = run_folder(spark, job)
-    table = SnapshotTable(spark, f"{root}/result", schema)
+    table = kind(spark, f"{root}/result", schema)
     _await(start(table, f"{root}/checkpoint"))
     return table.latest()
 
@@ -491,35 +487,35 @@ def _snapshot_run(spark, job, schema, start) -> DataFrame:
 def stream_transactions_per_minute(spark, tables_dir):
     """Per-minute ledger counts kept current by a stream over the ledger table."""
     stream = _ledger_stream(spark, tables_dir)
-    return _snapshot_run(spark, "stream_transactions_per_minute", jobs.SERIES_SCHEMA["transactions"],
-                         lambda t, c: jobs.stream_transactions_per_minute(stream, t, c, ONCE))
+    return _live_run(spark, "stream_transactions_per_minute", jobs.SERIES_SCHEMA["transactions"],
+                         lambda t, c: jobs.stream_transactions_per_minute(stream, t, c, ONCE), DaySeries)
 
 
 def stream_alerts_per_minute(spark, tables_dir):
     """Per-minute alert counts kept current by a stream over the alert log."""
     stream = _alert_stream(spark, tables_dir)
-    return _snapshot_run(spark, "stream_alerts_per_minute", jobs.SERIES_SCHEMA["fraud_alerts"],
-                         lambda t, c: jobs.stream_alerts_per_minute(stream, t, c, ONCE))
+    return _live_run(spark, "stream_alerts_per_minute", jobs.SERIES_SCHEMA["fraud_alerts"],
+                         lambda t, c: jobs.stream_alerts_per_minute(stream, t, c, ONCE), DaySeries)
 
 
 def stream_totals(spark, tables_dir):
     """Stat panels and alert colour kept current by streams over both tables."""
     ledger, alerts = _ledger_stream(spark, tables_dir), _alert_stream(spark, tables_dir)
-    return _snapshot_run(spark, "stream_totals", jobs.TOTALS_SCHEMA,
+    return _live_run(spark, "stream_totals", jobs.TOTALS_SCHEMA,
                          lambda t, c: jobs.stream_totals(ledger, alerts, t, c, ONCE))
 
 
 def stream_recent_transactions(spark, tables_dir):
     """The 20 newest ledger rows kept current by a stream over the ledger."""
     stream = _ledger_stream(spark, tables_dir)
-    return _snapshot_run(spark, "stream_recent_transactions", jobs.RECENT_SCHEMA,
+    return _live_run(spark, "stream_recent_transactions", jobs.RECENT_SCHEMA,
                          lambda t, c: jobs.stream_recent_transactions(stream, t, c, 20, ONCE))
 
 
 def stream_merchant_ranking(spark, tables_dir):
     """Merchant ranking kept current by a stream over the ledger."""
     stream = _ledger_stream(spark, tables_dir)
-    return _snapshot_run(spark, "stream_merchant_ranking", jobs.RANKING_SCHEMA,
+    return _live_run(spark, "stream_merchant_ranking", jobs.RANKING_SCHEMA,
                          lambda t, c: jobs.stream_merchant_ranking(stream, t, c, ONCE))
 
 

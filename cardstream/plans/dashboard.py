@@ -11,7 +11,9 @@ from pyspark.sql import types as T
 
 from cardstream.config import ReportRange
 from cardstream.operators import reports
+from cardstream.operators.ordering import newest_rows
 from cardstream.schema import LEDGER
+from cardstream.sources.store import TableStore
 
 PANEL_ROWS = T.StructType(
     [
@@ -85,3 +87,17 @@ def panel_rows(ledger: DataFrame, alerts: DataFrame, as_of: dt.datetime | None =
     ):
         rows = rows.unionByName(more, allowMissingColumns=True)
     return rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in PANEL_ROWS))
+
+
+def newest_transactions(store: TableStore, n: int = 20, today: dt.date | None = None) -> DataFrame:
+    """As ``reports.recent_transactions`` over a store's ledger, opening only its last days."""
+
+    def since(day: dt.date | None) -> DataFrame:
+        return store.ledger(day).select(*reports.MESSAGE_COLUMNS_TIMESTAMP_LAST)
+
+    return newest_rows(since, reports.recent_order(), n, today)
+
+
+def newest_alerts(store: TableStore, n: int = 10, today: dt.date | None = None) -> DataFrame:
+    """As ``reports.latest_alerts`` over a store's alert log, opening only its last days."""
+    return newest_rows(store.alerts, reports.latest_alert_order(), n, today)

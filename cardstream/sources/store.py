@@ -76,15 +76,15 @@ JOBS = (*INGEST_JOBS, "catch_up", "backfill", "recovery")
 
 BATCH_FIELDS = [T.StructField("job", T.StringType()), T.StructField("batch_id", T.LongType())]
 
-# Store tables: the stored schema and whether the folder is laid out by event day.
+# Store tables: the stored schema, and the time by whose day the folder is laid out.
 TABLE_LAYOUT = {
-    "ledger": (STORED_LEDGER, True),
-    "alerts": (STORED_ALERTS, False),
-    "rejects": (REJECTS, False),
-    "outcomes": (OUTCOMES, False),
-    "positions": (POSITIONS, False),
-    "waiting": (WAITING, False),
-    "recovered": (T.StructType(POSITION_FIELDS), False),
+    "ledger": (STORED_LEDGER, "timestamp"),
+    "alerts": (STORED_ALERTS, "alert_timestamp"),
+    "rejects": (REJECTS, None),
+    "outcomes": (OUTCOMES, None),
+    "positions": (POSITIONS, None),
+    "waiting": (WAITING, None),
+    "recovered": (T.StructType(POSITION_FIELDS), None),
 }
 
 
@@ -128,6 +128,14 @@ def remove_folder(spark: SparkSession, folder: str) -> None:
     files.delete(hadoop_path, True)
 
 
+def _from_day(rows: DataFrame, time: str, since: dt.date | None) -> DataFrame:
+    """Rows from a day on; a ``day`` column, as of an organized table, saves opening earlier folders."""
+    if since is None:
+        return rows
+    rows = rows.where(F.col(time) >= F.lit(since).cast("timestamp_ntz"))
+    return rows.where(F.col("day") >= F.lit(since)) if "day" in rows.columns else rows
+
+
 class TableStore:
     """Ledger, alerts, rejects and outcomes under ``root``, on top of optional base tables."""
 
@@ -219,8 +227,13 @@ class TableStore:
 
     # ------------------------------------------------------------ reads
 
-    def batch_rows(self, table: str, after: dict[str, int], upto: dict[str, int]) -> DataFrame:
-        """Rows that each job's batches above ``after`` and up to ``upto`` wrote to ``table``."""
+    def batch_rows(
+        self, table: str, after: dict[str, int], upto: dict[str, int], since: dt.date | None = None
+    ) -> DataFrame:
+        """Rows that each job's batches above ``after`` and up to ``upto`` wrote to ``table``.
+
+        With ``since``, only the folders of that day and later ones are opened.
+        """
         schema, by_day = TABLE_LAYOUT[table]
         full = T.StructType(
             schema.fields + BATCH_FIELDS + ([T.StructField("day", T.DateType())] if by_day else [])
@@ -229,13 +242,15 @@ class TableStore:
         for job in JOBS:
             in_range = (F.col("batch_id") > after.get(job, -1)) & (F.col("batch_id") <= upto.get(job, -1))
             wanted |= (F.col("job") == job) & in_range
+        if since is not None:
+            wanted &= F.col("day") >= F.lit(since)
         if not path_exists(self.spark, self.path(table)):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(full).parquet(self.path(table)).where(wanted).select(*schema.fieldNames())
 
-    def _committed_rows(self, table: str) -> DataFrame:
+    def _committed_rows(self, table: str, since: dt.date | None = None) -> DataFrame:
         """Rows of committed batches; folders of other batches are listed but never read."""
-        return self.batch_rows(table, {}, {job: self.last_batch(job) for job in JOBS})
+        return self.batch_rows(table, {}, {job: self.last_batch(job) for job in JOBS}, since)
 
     def inserted(self) -> DataFrame:
         """Ledger rows this store inserted, with their source positions."""
@@ -245,19 +260,19 @@ class TableStore:
         """Alert rows this store appended, with their source positions."""
         return self._committed_rows("alerts").select(*STORED_ALERTS.fieldNames())
 
-    def ledger(self) -> DataFrame:
-        """The whole ledger: base rows and every committed inserted row."""
-        own = self.inserted().select(*LEDGER_COLUMNS)
+    def ledger(self, since: dt.date | None = None) -> DataFrame:
+        """The whole ledger, base rows and every committed inserted row, or what happened from a day on."""
+        own = self._committed_rows("ledger", since).select(*LEDGER_COLUMNS)
         if self.ledger_base is None:
             return own
-        return self.ledger_base.select(*LEDGER_COLUMNS).unionByName(own)
+        return _from_day(self.ledger_base, "timestamp", since).select(*LEDGER_COLUMNS).unionByName(own)
 
-    def alerts(self) -> DataFrame:
-        """The whole alert log: base rows and every committed appended row."""
-        own = self.appended_alerts().select(*ALERT_COLUMNS)
+    def alerts(self, since: dt.date | None = None) -> DataFrame:
+        """The whole alert log, base rows and every committed appended row, or what was stored from a day on."""
+        own = self._committed_rows("alerts", since).select(*ALERT_COLUMNS)
         if self.alerts_base is None:
             return own
-        return self.alerts_base.select(*ALERT_COLUMNS).unionByName(own)
+        return _from_day(self.alerts_base, "alert_timestamp", since).select(*ALERT_COLUMNS).unionByName(own)
 
     def _late_alerts(self) -> DataFrame | None:
         """Source positions of stored alerts that had to wait for their transaction; None if none can have."""
@@ -299,18 +314,6 @@ class TableStore:
             F.max("next_offset").alias("next_offset")
         )
 
-    def kafka_starting_offsets(self, topic: str) -> str | None:
-        """``startingOffsets`` JSON resuming a topic after the stored batches, if any.
-
-        One row per log partition is collected, bounded by the topic's partition count.
-        """
-        import json
-
-        rows = self.positions().collect()
-        if not rows:
-            return None
-        return json.dumps({topic: {str(r["partition"]): int(r["next_offset"]) for r in rows}})
-
     def max_ids(self) -> tuple[int, int]:
         """Greatest ledger and alert ids so far: from each job's last marker, else the bases."""
         last = {job: self.last_batch(job) for job in JOBS}
@@ -338,8 +341,12 @@ class TableStore:
             return out.observe(taken, F.count(F.lit(1)).alias("rows"), *(c.alias(name) for name, c in counts.items()))
 
         out, target = rows.select(*schema.fieldNames()), self.batch_path(table, batch_id)
-        if by_day:
+        if table == "ledger":
             write_organized(out, target, mode="overwrite", counted=counted)
+        elif by_day:
+            # A batch holds rows of few insert days, so they need no shuffle.
+            dated = counted(out).withColumn("day", F.col(by_day).cast("date"))
+            dated.write.mode("overwrite").partitionBy("day").parquet(target)
         else:
             counted(out).write.mode("overwrite").parquet(target)
         return taken.get

@@ -26,7 +26,7 @@ from cardstream.plans.dashboard import panel_rows
 from cardstream.schema import ALERT_COLUMNS, LEDGER_COLUMNS
 from cardstream.sources.store import BATCH_FIELDS, MARKER, TableStore
 from cardstream.streaming.jobs import RECENT_SCHEMA, SERIES_SCHEMA, _trigger
-from cardstream.streaming.snapshots import SnapshotTable
+from cardstream.streaming.snapshots import DaySeries, SnapshotTable
 
 TOTAL_PARTS = T.StructType(
     [
@@ -53,8 +53,8 @@ class StoreDashboard:
         self.spark = spark
         self.store = store
         root = root.rstrip("/")
-        self.minutes = SnapshotTable(spark, f"{root}/transactions_per_minute", SERIES_SCHEMA["transactions"])
-        self.alert_minutes = SnapshotTable(spark, f"{root}/alerts_per_minute", SERIES_SCHEMA["fraud_alerts"])
+        self.minutes = DaySeries(spark, f"{root}/transactions_per_minute", SERIES_SCHEMA["transactions"])
+        self.alert_minutes = DaySeries(spark, f"{root}/alerts_per_minute", SERIES_SCHEMA["fraud_alerts"])
         self.totals = SnapshotTable(spark, f"{root}/totals", TOTAL_PARTS)
         self.recent = SnapshotTable(spark, f"{root}/recent_transactions", RECENT_SCHEMA)
         self.merchants = SnapshotTable(spark, f"{root}/merchant_totals", MERCHANT_PARTS)
@@ -79,27 +79,11 @@ class StoreDashboard:
                 alerts = self.store.alerts_base.select(*ALERT_COLUMNS).unionByName(alerts)
         return ledger, alerts
 
-    @staticmethod
-    def _merge_counts(previous: DataFrame, delta: DataFrame, key: str, value: str) -> DataFrame:
-        return previous.unionByName(delta).groupBy(key).agg(F.sum(value).cast("bigint").alias(value))
-
     def advance(self, upto: dict[str, int], epoch: int) -> None:
         """Merge the rows of each job's batches up to ``upto`` and store the state as ``epoch``."""
         ledger, alerts = self._new_rows(upto, epoch)
-        self.minutes.write(
-            self._merge_counts(
-                self.minutes.latest_before(epoch), reports.transactions_per_minute(ledger, None),
-                "time", "transactions",
-            ),
-            epoch,
-        )
-        self.alert_minutes.write(
-            self._merge_counts(
-                self.alert_minutes.latest_before(epoch), reports.alerts_per_minute(alerts, None),
-                "time", "fraud_alerts",
-            ),
-            epoch,
-        )
+        self.minutes.update(reports.transactions_per_minute(ledger, None), epoch, add=True)
+        self.alert_minutes.update(reports.alerts_per_minute(alerts, None), epoch, add=True)
         delta = ledger.agg(
             F.count(F.lit(1)).alias("total_transactions"),
             F.sum("amount").cast("decimal(38,2)").alias("amount_sum"),
@@ -142,12 +126,17 @@ class StoreDashboard:
         )
 
     def transactions_per_minute(self, report_range: ReportRange | None = None) -> DataFrame:
-        rows = self.minutes.latest()
-        return rows if report_range is None else reports.in_time_range(rows, report_range, "time")
+        return self._in_range(self.minutes, report_range)
 
     def alerts_per_minute(self, report_range: ReportRange | None = None) -> DataFrame:
-        rows = self.alert_minutes.latest()
-        return rows if report_range is None else reports.in_time_range(rows, report_range, "time")
+        return self._in_range(self.alert_minutes, report_range)
+
+    @staticmethod
+    def _in_range(series: DaySeries, report_range: ReportRange | None) -> DataFrame:
+        if report_range is None:
+            return series.latest()
+        days = series.latest(report_range.start.date(), report_range.end.date())
+        return reports.in_time_range(days, report_range, "time")
 
     def recent_transactions(self) -> DataFrame:
         return self.recent.latest()

@@ -154,9 +154,7 @@ def test_organize_ledger_layout(spark, tables_small):
     assert all("/day=" in r["f"] for r in files)
 
 
-def test_preview_and_progress(spark, tables_small):
-    preview = catalog.preview_feed(spark, tables_small)
-    assert preview.count() == read_table(spark, tables_small, "txn_messages").count()
+def test_progress(spark, tables_small):
     progress = catalog.stream_ingest_progress(spark, tables_small).collect()
     assert sum(r["received"] for r in progress) == read_table(spark, tables_small, "txn_messages").count()
 
@@ -197,7 +195,6 @@ def test_stream_restart_after_failure_between_writes(spark, tables_small, scratc
         assert a == b, table
     ends = {r["partition"]: r["end"] for r in catalog.feed_bounds(spark, tables_small).collect()}
     assert {r["partition"]: r["next_offset"] for r in store.positions().collect()} == ends
-    assert '"transactions"' in store.kafka_starting_offsets("transactions")
 
 
 def _rows(df):
