@@ -48,6 +48,11 @@ def utc_wall_clock(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH_NTZ))
 
 
+def wall_micros(ts: Column) -> Column:
+    """Microseconds of a TIMESTAMP_NTZ since the start of 1970 on the same wall clock."""
+    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), ts)
+
+
 def minute_of(ts: Column) -> Column:
     """Start of the minute holding ``ts``, same type, no zone shift."""
     return F.window(ts, "1 minute").start

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cardstream.config import DEFAULT_AS_OF, DEFAULT_RULE
 from cardstream.operators import alerts as alert_ops
-from cardstream.operators import codec, ledger as ledger_ops, positions, quality, reports, surveillance
+from cardstream.operators import codec, ledger as ledger_ops, payment_checks, positions, quality, reports, surveillance
 from cardstream.plans import repair
 from cardstream.plans.dashboard import dashboard_panels, newest_transactions, panel_rows
 from cardstream.plans.ingest import outcome_counts, plan_batch, run_batch, stage_inspected
@@ -409,6 +409,35 @@ def recover_rejects(spark, tables_dir):
     return repair.recover_rejects(store, _messages(spark, tables_dir))
 
 
+def threshold_trial(spark, tables_dir):
+    """What alert thresholds from 1,000 to 5,000 would have raised on the stored ledger."""
+    return payment_checks.threshold_trial(_ledger(spark, tables_dir))
+
+
+def merchant_names(spark, tables_dir):
+    """Every spelling of a merchant in the ledger with the merchant's main spelling."""
+    return payment_checks.merchant_names(_ledger(spark, tables_dir))
+
+
+def card_in_two_towns(spark, tables_dir):
+    """Payments in person within an hour of another one of the account in a different town."""
+    return payment_checks.card_in_two_towns(first_arrival(spark, tables_dir))
+
+
+def unusual_amounts(spark, tables_dir):
+    """Each new payment compared with its account's payments of the week before."""
+    folder = f"{run_folder(spark, 'unusual_amounts')}/new"
+    new_transactions(spark, tables_dir).select("transaction_id", "account_id", "timestamp", "amount").write.parquet(folder)
+    return payment_checks.unusual_amounts(spark.read.parquet(folder), _ledger(spark, tables_dir))
+
+
+def displaced_payments(spark, tables_dir):
+    """Payments of the feed whose id belongs to another payment, saved for review."""
+    valid = quality.valid_transactions(_messages(spark, tables_dir))
+    payments = payment_checks.displaced_payments(valid, _ledger(spark, tables_dir))
+    return repair.save_displaced_payments(payments, f"{run_folder(spark, 'displaced_payments')}/review")
+
+
 # ------------------------------------------------------------------ log positions
 
 

@@ -20,6 +20,7 @@ from cardstream.schema import ALERT_COLUMNS
 from cardstream.sources.store import TableStore, is_written, remove_folder
 
 RANGES = "partition int, start_offset bigint, next_offset bigint"
+COMMITS = "group_id string, partition int, committed_offset bigint, commit_time timestamp, member_id string"
 
 
 def _plan_ranges(store: TableStore, messages: DataFrame, commits: DataFrame, group: str, start: str) -> DataFrame:
@@ -70,6 +71,30 @@ def catch_up_ledger(
     return ranges.join(counts, "partition", "left").fillna(0, ["received", "inserted", "duplicates", "rejected"])
 
 
+def save_displaced_payments(payments: DataFrame, folder: str) -> DataFrame:
+    """Add payments to the review table in ``folder``, unless they are there; returns the whole table."""
+    spark = payments.sparkSession
+    if is_written(spark, folder):
+        stored = spark.read.schema(payments.schema).parquet(folder)
+        payments = payments.join(stored.select(*POSITION), list(POSITION), "left_anti").select(*payments.columns)
+    payments.write.mode("append").parquet(folder)
+    return spark.read.schema(payments.schema).parquet(folder)
+
+
+def saved_positions(store: TableStore, group: str = "ledger-loader") -> DataFrame:
+    """Where the last catch-up ended, in the form of a consumer group's commits."""
+    store = store.for_job("catch_up")
+    last = store.last_batch("catch_up")
+    if last < 0:
+        return store.spark.createDataFrame([], COMMITS)
+    at = store.marker("catch_up", last)["committed_at"]
+    ranges = store.spark.read.schema(RANGES).parquet(store.batch_path("_ranges", last))
+    return ranges.select(
+        F.lit(group).alias("group_id"), "partition", F.col("next_offset").alias("committed_offset"),
+        F.lit(at).alias("commit_time"), F.lit("catch_up").alias("member_id"),
+    )
+
+
 def backfill_alerts(store: TableStore, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
     """Append an alert for each stored transaction above the threshold that has none; returns them.
 
