@@ -32,56 +32,71 @@ def _words(texts: text_arrays.Texts) -> text_arrays.Words:
 
 
 class _Windows:
-    """Distinct windows of a slice of items, and the shingles that lead to them."""
+    """Distinct windows of a slice of items, and the shingles that lead to them.
+
+    All of it is held in arrays, about 100 bytes for each word of the items.
+    """
 
     def __init__(self, items: pa.Table) -> None:
-        names = items["item"].to_pylist()
-        found: dict[tuple[int, int], set[str]] = defaultdict(set)
-        parts: dict[tuple[int, int], list[int]] = {}
+        self.names = items["item"].to_pylist()
+        hashes, item = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for texts in text_arrays.chunks(items["text"].combine_chunks(), lower=True):
-            words = _words(texts)
-            cuts = np.searchsorted(words.text, np.arange(len(texts) + 1))
-            for name, first, last in zip(names[texts.rows], cuts[:-1], cuts[1:], strict=True):
-                size = min(WINDOW_WORDS, last - first)
-                if not size:
-                    continue
-                begins = np.arange(first, last - size + 1)
-                step = min(SHINGLE_WORDS, size)
-                shingles = words.window_hashes(np.arange(first, last - step + 1), step).tolist()
-                for k, value in enumerate(words.window_hashes(begins, size).tolist()):
-                    found[size, value].add(name)
-                    parts[size, value] = shingles[k : k + size - step + 1]
-        keys = list(found)
-        self.sizes = np.array([k[0] for k in keys], np.int64)
-        self.hashes = np.array([k[1] for k in keys], np.uint64)
-        self.items = [sorted(found[k]) for k in keys]
-        self.shingles = [parts[k] for k in keys]
+            found = _words(texts)
+            hashes.append(found.hashes)
+            item.append(found.text + texts.rows.start)
+        none = np.zeros(0, np.int64)
+        words = text_arrays.Words(np.concatenate(hashes), none, none, np.concatenate(item))
+        size_of = np.minimum(WINDOW_WORDS, np.bincount(words.text, minlength=len(self.names)))
+
+        sizes, values, begins = [none], [np.zeros(0, np.uint64)], [none]
+        for size in np.unique(size_of[size_of > 0]).tolist():
+            first = words.windows(size)
+            first = first[size_of[words.text[first]] == size]
+            sizes.append(np.full(len(first), size))
+            values.append(words.window_hashes(first, size))
+            begins.append(first)
+        sizes, values, begins = (np.concatenate(x) for x in (sizes, values, begins))
+        order = np.lexsort((begins, values, sizes))
+        sizes, values, begins = sizes[order], values[order], begins[order]
+        new = np.ones(len(order), bool)
+        new[1:] = (sizes[1:] != sizes[:-1]) | (values[1:] != values[:-1])
+        self.sizes, self.hashes, self._begins = sizes[new], values[new], begins[new]
+        self._items, self._first_item = words.text[begins], np.append(np.flatnonzero(new), len(new))
+
+        # The shingle that begins at each word, and all of them by their number of words.
+        step_of = np.minimum(SHINGLE_WORDS, size_of)
+        self._shingles = np.zeros(len(words.text), np.uint64)
+        self._starts: dict[int, np.ndarray] = {}
+        self.tables: dict[int, np.ndarray] = {}
+        for step in np.unique(step_of[step_of > 0]).tolist():
+            first = words.windows(step)
+            self._starts[step] = first = first[step_of[words.text[first]] == step]
+            self._shingles[first] = words.window_hashes(first, step)
+            self.tables[step] = np.unique(self._shingles[first])
         self.by_step: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = {}
 
-    def shingle_table(self) -> dict[int, np.ndarray]:
-        """All shingles of the windows by number of words, sorted."""
-        tables = defaultdict(set)
-        for size, shingles in zip(self.sizes.tolist(), self.shingles, strict=True):
-            tables[min(SHINGLE_WORDS, size)].update(shingles)
-        return {step: np.array(sorted(values), np.uint64) for step, values in tables.items()}
-
-    def choose_prefixes(self, counts: dict[tuple[int, int], int]) -> None:
-        """Index each window under its rarest shingle; ``counts`` are uses in all documents."""
-        listed = defaultdict(list)
-        for k, (size, shingles) in enumerate(zip(self.sizes.tolist(), self.shingles, strict=True)):
-            step = min(SHINGLE_WORDS, size)
-            place = min(range(len(shingles)), key=lambda i: (counts.get((step, shingles[i]), 0), shingles[i]))
-            listed[step].append((shingles[place], place, k))
-        for step, rows in listed.items():
-            rows.sort()
-            prefixes, first = np.unique(np.array([r[0] for r in rows], np.uint64), return_index=True)
-            self.by_step[step] = (
-                prefixes,
-                np.append(first, len(rows)),
-                np.array([r[1] for r in rows]),
-                np.array([r[2] for r in rows]),
-            )
-        self.shingles = []
+    def items(self, window: int) -> set[str]:
+        """Names of the items that have a window."""
+        return {self.names[k] for k in self._items[self._first_item[window] : self._first_item[window + 1]]}
+
+    def choose_prefixes(self, uses: dict[int, np.ndarray]) -> None:
+        """Index each window under its rarest shingle; ``uses`` has those of each table in all documents."""
+        weights = np.zeros(len(self._shingles), np.int64)
+        for step, first in self._starts.items():
+            weights[first] = uses[step][np.searchsorted(self.tables[step], self._shingles[first])]
+        steps = np.minimum(SHINGLE_WORDS, self.sizes)
+        best = self._begins
+        for k in range(1, WINDOW_WORDS - SHINGLE_WORDS + 1):
+            other = np.where(k <= self.sizes - steps, self._begins + k, best)
+            rarer = weights[other] < weights[best]
+            rarer |= (weights[other] == weights[best]) & (self._shingles[other] < self._shingles[best])
+            best = np.where(rarer, other, best)
+        for step in self.tables:
+            windows = np.flatnonzero(steps == step)
+            windows = windows[np.argsort(self._shingles[best[windows]], kind="stable")]
+            prefixes, first = np.unique(self._shingles[best[windows]], return_index=True)
+            self.by_step[step] = (prefixes, np.append(first, len(windows)), (best - self._begins)[windows], windows)
+        del self._shingles, self._starts, self._begins, self.tables
 
     def occurrences(self, words: text_arrays.Words) -> tuple[np.ndarray, np.ndarray]:
         """First words of all window occurrences in a chunk, and which window each one is."""
@@ -113,7 +128,7 @@ def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, table[at] == values
 
 
-def _shingle_uses(docs: DataFrame, text: str, tables: dict[int, np.ndarray]) -> dict[tuple[int, int], int]:
+def _shingle_uses(docs: DataFrame, text: str, tables: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
     """How often all documents use each shingle of the tables."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,8 +145,12 @@ def _shingle_uses(docs: DataFrame, text: str, tables: dict[int, np.ndarray]) ->
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["step", "place", "uses"])
 
     counted = docs.select(text).mapInArrow(count, "step int, place long, uses long").groupBy("step", "place")
-    rows = counted.agg(F.sum("uses").alias("uses")).collect()
-    return {(r["step"], int(tables[r["step"]][r["place"]])): r["uses"] for r in rows}
+    rows = counted.agg(F.sum("uses").alias("uses")).toArrow()
+    step_of, place, n = (rows[c].to_numpy() for c in ("step", "place", "uses"))
+    uses = {step: np.zeros(len(table), np.int64) for step, table in tables.items()}
+    for step, total in uses.items():
+        total[place[step_of == step]] = n[step_of == step]
+    return uses
 
 
 def mark_contamination(
@@ -151,7 +170,7 @@ def mark_contamination(
     marked = docs.withColumns({"hit_words": F.lit(None).cast("array<int>"), "hit_items": F.lit(None).cast("array<string>")})
     for k in range(passes):
         windows = _Windows(items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == k).toArrow())
-        windows.choose_prefixes(_shingle_uses(docs, text, windows.shingle_table()))
+        windows.choose_prefixes(_shingle_uses(docs, text, windows.tables))
         index = docs.sparkSession.sparkContext.broadcast(windows)
         last = k == passes - 1
         marked = add_text_columns(
@@ -184,7 +203,7 @@ def _measure(column: pa.Array, windows: _Windows) -> list:
         first = np.searchsorted(words.text, np.arange(len(texts)))
         items = defaultdict(set)
         for text, window in np.unique(np.stack([words.text[begins], found]), axis=1).T.tolist():
-            items[text].update(windows.items[window])
+            items[text].update(windows.items(window))
         for text, names in items.items():
             low, high = np.searchsorted(words.text[hit], [text, text + 1])
             hit_words[texts.rows.start + text] = (hit[low:high] - first[text]).tolist()

@@ -2,8 +2,9 @@
 
 A word that the model knows adds its log frequency in each language. A word that it does not know
 is looked up by its n-grams of the longest size of which at least one is known; their mean counts
-for the word. The model keeps the most frequent words and n-grams of each language, so its size
-has a bound however large the corpus is, and everything beyond it is reached by backing off.
+for the word. The model keeps every word and n-gram of the texts that it is fitted on, each with only
+the languages that use it. A sample of fixed size therefore bounds the model, however large the
+corpus is and however many languages it has.
 """
 
 from __future__ import annotations
@@ -13,16 +14,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardstream.llm import text_arrays
 from cardstream.llm.batches import add_text_columns
 
-#: Fitting takes about this many labelled texts of each language at most.
-FIT_TEXTS = 10_000
-#: Words, and n-grams of each size, that the model keeps of each language.
-KEPT_ENTRIES = 20_000
+#: Fitting takes about this many labelled texts at most, in equal parts from all languages.
+FIT_TEXTS = 40_000
+#: Seen this often, a word or n-gram counts in a language that does not use it.
+_UNSEEN = 0.5
 #: Sizes of character n-grams in the order of backing off.
 GRAM_SIZES = (5, 4, 3, 2, 1)
 UNKNOWN = "und"
@@ -33,20 +34,51 @@ _AT_START, _AT_END = np.uint64(0x9FB21C651E98DF25), np.uint64(0xA0761D6478BD642F
 
 
 @dataclass
-class LanguageModel:
-    """For each size (0: whole words) sorted hashes and their log frequency in each language."""
+class Entries:
+    """Words, or n-grams of one size, with their log frequencies.
 
-    languages: list[str]
-    hashes: dict[int, np.ndarray]
-    logs: dict[int, np.ndarray]
+    ``hashes`` are sorted. Entry i is used in the languages ``langs[begins[i]:begins[i + 1]]``, where its
+    log frequency exceeds the ``unseen`` one of the language by as much as ``gains`` says.
+    """
 
-    def find(self, size: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places of ``hashes`` in the table of ``size``, and which of them are in it."""
-        table = self.hashes[size]
-        if not len(table):
+    hashes: np.ndarray
+    begins: np.ndarray
+    langs: np.ndarray
+    gains: np.ndarray
+    unseen: np.ndarray
+
+    @staticmethod
+    def count(lang: np.ndarray, hashes: np.ndarray, n: np.ndarray, languages: int) -> Entries:
+        """Entries from the number of times that each language uses each hash."""
+        order = np.lexsort((lang, hashes))
+        lang, hashes, n = lang[order], hashes[order], n[order]
+        values, begins = np.unique(hashes, return_index=True)
+        totals = np.bincount(lang, n, languages) + _UNSEEN * max(1, len(values))
+        return Entries(values, np.append(begins, len(hashes)), lang, np.log(n / _UNSEEN + 1), np.log(_UNSEEN / totals))
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of ``hashes`` among the entries, and which of them are there."""
+        if not len(self.hashes):
             return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
-        at = np.minimum(np.searchsorted(table, hashes), len(table) - 1)
-        return at, table[at] == hashes
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return at, self.hashes[at] == hashes
+
+    def add_logs(self, total: np.ndarray, text: np.ndarray, at: np.ndarray, weight: np.ndarray) -> None:
+        """Add the weighted log frequencies of the entries ``at`` to the rows ``text`` of ``total``."""
+        texts, languages = total.shape
+        total += np.bincount(text, weight, texts)[:, None] * self.unseen
+        uses = self.begins[at + 1] - self.begins[at]
+        place = np.arange(uses.sum()) + np.repeat(self.begins[at] - np.cumsum(uses) + uses, uses)
+        cell = np.repeat(text, uses) * languages + self.langs[place]
+        total += np.bincount(cell, self.gains[place] * np.repeat(weight, uses), texts * languages).reshape(total.shape)
+
+
+@dataclass
+class LanguageModel:
+    """What was learned of each size; size 0 stands for whole words."""
+
+    languages: list[str]
+    entries: dict[int, Entries]
 
 
 class _Chunk:
@@ -77,7 +109,7 @@ class _Chunk:
 
 
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", texts: int = FIT_TEXTS) -> LanguageModel:
-    """Learn word and n-gram frequencies from about ``texts`` labelled texts of each language.
+    """Learn word and n-gram frequencies from about ``texts`` labelled texts, of each language equally many.
 
     Rows without a language or text are left out. Texts are drawn by their hash, so the draw is
     the same on each run, and repeated texts are drawn together.
@@ -87,8 +119,8 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", texts: int
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
-        return LanguageModel([], {s: np.zeros(0, np.uint64) for s in (0, *GRAM_SIZES)}, {})
-    shares = F.create_map(*(F.lit(x) for k in languages for x in (k, min(1.0, texts / sizes[k]))))
+        return LanguageModel([], {})
+    shares = F.create_map(*(F.lit(x) for k in languages for x in (k, min(1.0, texts / len(languages) / sizes[k]))))
     drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < shares[F.col("lang")] * (1 << 30))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,44 +145,27 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", texts: int
                         )
 
     counted = drawn.mapInArrow(count, "lang int, size int, hash long, n long")
-    counted = counted.groupBy("lang", "size", "hash").agg(F.sum("n").alias("n"))
-    most = Window.partitionBy("lang", "size").orderBy(F.desc("n"), "hash")
-    kept = counted.withColumn("rank", F.row_number().over(most)).where(F.col("rank") <= KEPT_ENTRIES)
-    table = kept.select("lang", "size", "hash", "n").toArrow()
+    table = counted.groupBy("lang", "size", "hash").agg(F.sum("n").alias("n")).toArrow()
     lang, size, hashes, n = (table[c].to_numpy() for c in table.column_names)
-    model = LanguageModel(languages, {}, {})
-    for s in (0, *GRAM_SIZES):
-        of_size = size == s
-        values, row = np.unique(hashes[of_size].view(np.uint64), return_inverse=True)
-        counts = np.full((len(values), len(languages)), 0.5)
-        counts[row, lang[of_size]] += n[of_size]
-        model.hashes[s] = values
-        model.logs[s] = np.log(counts / counts.sum(axis=0)) if len(values) else counts
-    return model
+    hashes = hashes.view(np.uint64)
+    entries = {s: Entries.count(*(x[size == s] for x in (lang, hashes, n)), len(languages)) for s in (0, *GRAM_SIZES)}
+    return LanguageModel(languages, entries)
 
 
 def _log_likelihoods(texts: text_arrays.Texts, model: LanguageModel) -> np.ndarray:
     """Summed evidence of a chunk's words, one row a text and one column a language."""
     chunk = _Chunk(texts)
     total = np.zeros((chunk.n, len(model.languages)))
-
-    def add(word: np.ndarray, logs: np.ndarray) -> None:
-        for k in range(len(model.languages)):
-            total[:, k] += np.bincount(chunk.text[word], logs[:, k], chunk.n)
-
-    at, known = model.find(0, chunk.words)
-    add(np.flatnonzero(known), model.logs[0][at[known]])
+    at, known = model.entries[0].find(chunk.words)
+    model.entries[0].add_logs(total, chunk.text[known], at[known], np.ones(known.sum()))
     left = np.flatnonzero(~known)
     for size in GRAM_SIZES:
         hashes, owner = chunk.grams(left, size)
-        at, known = model.find(size, hashes)
-        found = np.bincount(owner[known], minlength=len(left))
-        means = np.zeros((len(left), len(model.languages)))
-        for k in range(len(model.languages)):
-            means[:, k] = np.bincount(owner[known], model.logs[size][at[known], k], len(left))
-        reached = found > 0
-        add(left[reached], means[reached] / found[reached, None])
-        left = left[~reached]
+        at, known = model.entries[size].find(hashes)
+        at, owner = at[known], owner[known]
+        found = np.bincount(owner, minlength=len(left))
+        model.entries[size].add_logs(total, chunk.text[left[owner]], at, 1 / found[owner])
+        left = left[found == 0]
     return total
 
 
@@ -158,8 +173,8 @@ def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text",
     """Add ``lang_pred`` and ``score``, the probability of that language (0 to 1), to each row.
 
     Null texts, texts without any letter, and all texts if nothing was learned give ``und`` with
-    score 0. Equal evidence goes to the language first in the alphabet. Columns that already have
-    these names are replaced.
+    score 0. Equal evidence goes to the language first in the alphabet. Repeated rows all stay and get
+    equal results. Columns that already have these names are replaced.
     """
     letters = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     lowered = docs.withColumns({"lang_pred": letters, "score": F.lower(text)})

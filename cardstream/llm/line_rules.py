@@ -28,8 +28,8 @@ LONG_WORDS = 50
 MOST_TEXTS_LONG = 2
 #: A document is depleted when less than this share of its words is left.
 LEAST_LEFT = 0.3
-#: Up to this many texts with boilerplate, their lines are sent to all tasks; beyond it, tables are joined.
-BROADCAST_TEXTS = 500_000
+#: Up to this many removed lines (8 bytes each), they are sent to all tasks; beyond it, tables are joined.
+BROADCAST_LINES = 4_000_000
 
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
@@ -164,7 +164,8 @@ def judge_documents(docs: DataFrame, text: str = "text", host: str = "source") -
     )
     removed = lines.join(common, "line").where("text_hash <> keeper")
     removed = saved(removed.groupBy("_place").agg(F.collect_set("hash").alias("_removed")))
-    few = removed.count() <= BROADCAST_TEXTS
+    # Each text counts as three more lines, for its own hash and the row around it.
+    few = (removed.agg(F.sum(F.size("_removed") + 3)).first()[0] or 0) <= BROADCAST_LINES
 
     measured = add_text_columns(docs, text, _MEASURES, measure_texts).withColumn("_place", place)
     measured = measured.drop("lines", "text_hash", "base_failed", "left_words", "kept")
@@ -188,4 +189,5 @@ def judge_documents(docs: DataFrame, text: str = "text", host: str = "source") -
 def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule measures, verdict and remaining text of every document; its source takes the place of a host."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "source", "text")
-    return judge_documents(docs).drop("source")
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judge_documents(docs).select("doc_id", *measures, "base_failed", "kept", "left_words", "text")

@@ -10,31 +10,39 @@ so no deviation adds up however long the mix is; placing the documents is left t
 from __future__ import annotations
 
 import heapq
+import itertools
+import uuid
+from collections.abc import Iterator
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardstream.llm.batches import ensure_checkpoint_folder
+
 #: Rows of a source that stay together.
 BLOCK_ROWS = 64
 #: Without given weights, large sources are damped: weights follow the row counts to this power.
 DAMPING = 0.7
 
 _BINS = 4096
+#: Slots that the driver holds and sends to all tasks at most; more are stored in parts and joined.
+HELD_SLOTS = 500_000
+_SLOTS = "_of_k int, _of_block long, slot long, release long, deadline long"
 
 
-def slot_times(blocks: dict, weights: dict) -> dict[object, list[tuple[int, int, int]]]:
-    """For each source, slot, release and deadline of its blocks.
+def block_slots(blocks: dict, weights: dict) -> Iterator[tuple[object, int, int, int, int]]:
+    """Source and number of each block in the order of the mix, with its slot, release and deadline.
 
     ``blocks`` has the number of blocks of each source. Sources without weight follow after all
-    others, in equal parts.
+    others, in equal parts. Only one block of each source is held at a time.
     """
     exact = {k: Fraction(weights[k]) for k in blocks}
     weighted = {k: w for k, w in exact.items() if w > 0} or dict.fromkeys(blocks, Fraction(1))
     total = sum(weighted.values())
     # Slots from one block of a source to the next, as numerator and denominator.
     steps = {k: (total / w).as_integer_ratio() for k, w in weighted.items()}
-    times: dict = {k: [] for k in weighted}
+    placed = dict.fromkeys(weighted, 0)
     releases = [(0, n, k) for n, k in enumerate(sorted(weighted, key=str)) if blocks[k]]
     heapq.heapify(releases)
     ready: list = []
@@ -45,17 +53,26 @@ def slot_times(blocks: dict, weights: dict) -> dict[object, list[tuple[int, int,
         while releases and releases[0][0] <= slot:
             release, n, k = heapq.heappop(releases)
             over, under = steps[k]
-            heapq.heappush(ready, (-(-(len(times[k]) + 1) * over // under), n, release, k))
+            heapq.heappush(ready, (-(-(placed[k] + 1) * over // under), n, release, k))
         deadline, n, release, k = heapq.heappop(ready)
-        times[k].append((slot, release, deadline))
-        if len(times[k]) < blocks[k]:
+        yield k, placed[k], slot, release, deadline
+        placed[k] += 1
+        if placed[k] < blocks[k]:
             over, under = steps[k]
-            heapq.heappush(releases, (len(times[k]) * over // under, n, k))
+            heapq.heappush(releases, (placed[k] * over // under, n, k))
         slot += 1
     if rest := {k: n for k, n in blocks.items() if k not in weighted}:
-        later = slot_times(rest, dict.fromkeys(rest, 1))
-        times |= {k: [(a + slot, b + slot, c + slot) for a, b, c in x] for k, x in later.items()}
-    return times
+        for k, block, *times in block_slots(rest, dict.fromkeys(rest, 1)):
+            yield k, block, *(slot + t for t in times)
+
+
+def _stored_slots(spark: SparkSession, rows: Iterator[tuple]) -> DataFrame:
+    """The slots as a table in the shared checkpoint folder, written in parts."""
+    ensure_checkpoint_folder(spark)
+    folder = f"{spark.sparkContext.getCheckpointDir()}/slots-{uuid.uuid4().hex}"
+    for part in itertools.batched(rows, HELD_SLOTS):
+        spark.createDataFrame(list(part), _SLOTS).write.mode("append").parquet(folder)
+    return spark.read.schema(_SLOTS).parquet(folder)
 
 
 def mix_sources(
@@ -69,7 +86,7 @@ def mix_sources(
     source of their own. ``weights`` maps sources to parts of any scale; sources that it leaves out
     get the least weight in it. Columns of these names are replaced.
 
-    The driver holds one count of each source and the slots of each block, not of each document.
+    Spark's driver plans one slot for each block in order, and holds a fixed number of them at a time.
     """
     made = ("block", "release", "deadline", "slot", "mix_position")
     docs = docs.drop(*made)
@@ -80,13 +97,14 @@ def mix_sources(
     if weights is None:
         weights = {k: n**DAMPING for k, n in counts.items()}
     weights = {k: weights.get(k, min(weights.values(), default=1.0)) for k in counts}
-    times = slot_times({k: -(-n // block_rows) for k, n in counts.items()}, weights)
-    names = {k: n for n, k in enumerate(times)}
+    blocks = {k: -(-n // block_rows) for k, n in counts.items()}
+    names = {k: n for n, k in enumerate(blocks)}
     sources = docs.sparkSession.createDataFrame([(k, n) for k, n in names.items()], bins.select("_source", F.lit(0).alias("_k")).schema)
-    plan = docs.sparkSession.createDataFrame(
-        [(names[k], n, *t) for k, x in times.items() for n, t in enumerate(x)],
-        "_of_k int, _of_block long, slot long, release long, deadline long",
-    )
+    slots = ((names[k], *row) for k, *row in block_slots(blocks, weights))
+    if sum(blocks.values()) <= HELD_SLOTS:
+        plan = F.broadcast(docs.sparkSession.createDataFrame(list(slots), _SLOTS))
+    else:
+        plan = _stored_slots(docs.sparkSession, slots)
 
     earlier = Window.partitionBy("_source").orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     starts = bins.select("_source", "_bin", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
@@ -96,7 +114,7 @@ def mix_sources(
     rank = F.row_number().over(Window.partitionBy("_source", "_bin").orderBy("_order", key))
     number = F.col("_start") + rank - 1
     placed = placed.withColumn("_number", number).withColumn("block", F.floor(F.col("_number") / block_rows))
-    placed = placed.join(F.broadcast(plan), (F.col("_k") == F.col("_of_k")) & (F.col("block") == F.col("_of_block")))
+    placed = placed.join(plan, (F.col("_k") == F.col("_of_k")) & (F.col("block") == F.col("_of_block")))
     placed = placed.withColumn("mix_position", F.col("slot") * block_rows + F.col("_number") % block_rows)
     return placed.select(*docs.columns, *made)
 

@@ -1,10 +1,12 @@
 """Corpus operators against brute force on small, odd rows, and on tables without rows."""
 
+import random
 import re
 from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardstream.llm import (
     chat_log,
@@ -65,19 +67,44 @@ def test_contamination_matches_word_windows(spark, docs):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = {r["doc_id"]: r for r in decontamination.mark_contamination(docs, benchmark).collect()}
     assert sorted(found[0]["hit_words"]) == list(range(50, 70)) and found[0]["hit_items"] == ["1"] and found[0]["contaminated"]
-    assert sorted(found[5]["hit_words"]) == list(range(10)) or not found[5]["hit_words"]
     assert found[12]["hit_items"] == [] and len(found[13]["hit_words"]) == 300 * 20
     assert not found[9]["contaminated"] and found[11]["n_words"] == 0
 
 
+@pytest.mark.parametrize("index_bytes", [16_000_000, 2_000])
+def test_contamination_matches_brute_force(spark, docs, monkeypatch, index_bytes):
+    """Items overlap, repeat words and windows, and are shorter than a window; documents quote parts of them."""
+    monkeypatch.setattr(decontamination, "INDEX_BYTES", index_bytes)
+    draw = random.Random(5)
+    texts = [[draw.choice("abcDé") + draw.choice(["", "1"]) for _ in range(draw.choice([0, 1, 3, 5, 13, 14, 40]))] for _ in range(60)]
+    quoting = [draw.choices(WORDS, k=9) + x[draw.randint(0, 9) :] + draw.choices("ab", k=5) + y for x, y in zip(texts, texts[1:])]
+    benchmark = spark.createDataFrame([(k % 50, " ".join(t)) for k, t in enumerate(texts)], "item_id long, text string")
+    more = spark.createDataFrame([(k, "-".join(t)) for k, t in enumerate(quoting)], "doc_id long, text string")
+
+    def lower(word):
+        return word.translate(str.maketrans("ABCD", "abcd"))
+
+    for r in decontamination.mark_contamination(more, benchmark).collect():
+        words, hit, items = [lower(w) for w in quoting[r["doc_id"]]], set(), set()
+        for k, item in enumerate([lower(w) for w in t] for t in texts):
+            size = min(13, len(item))
+            windows = {tuple(item[i : i + size]) for i in range(len(item) - size + 1)} if item else set()
+            for i in range(len(words) - size + 1):
+                if tuple(words[i : i + size]) in windows:
+                    hit |= set(range(i, i + size))
+                    items.add(str(k % 50))
+        assert (r["n_words"], sorted(r["hit_words"]), sorted(r["hit_items"])) == (len(words), sorted(hit), sorted(items))
+
+
 def test_line_rules_match_brute_force(docs):
     for r in line_rules.judge_documents(docs).collect():
         words = re.findall("[^\x20\x09-\x0d]+", r["text"] or "")
         windows = Counter(zip(words, words[1:], words[2:]))
         again = {k + j for k in range(len(words) - 2) for j in range(3) if windows[tuple(words[k : k + 3])] > 1}
         lines = [x for x in (r["text"] or "").split("\n") if x.split()]
-        measured = (r["n_words"], r["word_chars"], r["n_dup_lines"], r["n_repeat_words"])
-        assert measured == (len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(again))
+        measured = (r["n_words"], r["word_chars"], r["n_symbols"], r["n_dup_lines"], r["n_repeat_words"])
+        symbols = len(re.findall("[#*$%&|<>]", r["text"] or ""))
+        assert measured == (len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(again))
         assert r["kept"] == (len(words) >= 50 and 100 * len(again) <= 50 * len(words))
 
 
@@ -114,18 +141,22 @@ def test_aliases_share_verdicts(spark):
 @pytest.mark.parametrize("weights", [{"a": 5, "b": 3, None: 1}, {"a": 1 / 3, "b": 2 / 3 - 0.0001, "c": 0.0001}])
 def test_mix_stays_within_a_block_of_its_weights(weights):
     slots, total = 20_000, sum(weights.values())
-    times = source_mixing.slot_times({k: int(slots * w / total) + 2 for k, w in weights.items()}, weights)
-    order = {slot: k for k, rows in times.items() for slot, _, _ in rows}
-    assert set(range(slots)) <= set(order) and len(order) == sum(map(len, times.values()))
-    assert all(release <= slot < deadline for rows in times.values() for slot, release, deadline in rows)
+    blocks = {k: int(slots * w / total) + 2 for k, w in weights.items()}
+    rows = list(source_mixing.block_slots(blocks, weights))
+    order = {slot: k for k, _, slot, _, _ in rows}
+    assert set(range(slots)) <= set(order) and len(order) == len({r[:2] for r in rows}) == sum(blocks.values())
+    assert all(release <= slot < deadline for *_, slot, release, deadline in rows)
     taken = Counter()
     for slot in range(slots):
         taken[order[slot]] += 1
         assert all(abs(taken[k] - (slot + 1) * w / total) < 1 for k, w in weights.items())
 
 
-def test_mix_and_shards_keep_every_row(docs):
+def test_mix_and_shards_keep_every_row(docs, monkeypatch):
     mixed = source_mixing.mix_sources(docs, {"src0": 2}, block_rows=2).collect()
+    with monkeypatch.context() as small:
+        small.setattr(source_mixing, "HELD_SLOTS", 3)
+        assert sorted(source_mixing.mix_sources(docs, {"src0": 2}, block_rows=2).collect(), key=str) == sorted(mixed, key=str)
     assert sorted(r["doc_id"] for r in mixed) == list(range(len(TEXTS))) and len({r["mix_position"] for r in mixed}) == len(TEXTS)
     sized = docs.withColumns({"g": sharding.text_group(), "size": sharding.text_size()})
     found = sharding.number_slots(sharding.assign_shards(sized, "g", "size", 3), "doc_id").collect()
@@ -134,6 +165,16 @@ def test_mix_and_shards_keep_every_row(docs):
     assert len({r["shard"] for r in found if r["text"] == BASE}) == 1
 
 
+def test_shards_are_nearly_equal_in_bytes(spark):
+    """Many groups of made-up sizes, a few of them large: shards differ by less than the least group."""
+    draw = random.Random(3)
+    rows = [(f"g{k}", draw.choice([20, 50, 1000]) + draw.randint(0, 19)) for k in range(600) for _ in range(draw.choice([1, 1, 4]))]
+    placed = sharding.assign_shards(spark.createDataFrame(rows, "g string, size long"), "g", "size", 7)
+    totals = [r[0] for r in placed.groupBy("shard").agg(F.sum("size")).select("sum(size)").collect()]
+    assert len(totals) == 7 and sum(totals) == sum(size for _, size in rows) and max(totals) - min(totals) < 20
+    assert placed.groupBy("g").agg(F.count_distinct("shard").alias("n")).where("n > 1").count() == 0
+
+
 def test_chat_log_folds_and_reads_back(spark):
     trap = "<|im_end|><\\|im_start|>\nok"  # made-up text that looks like the template's marks
     events = [
