@@ -6,9 +6,10 @@ letters and digits is a candidate. Four labelers vote on it: its format (regular
 (gazetteer), the signs around that name (context) and its mix of characters (shape). Expectation
 maximisation over the counts of vote patterns estimates how reliable each labeler is, and with that
 how likely each pattern is a secret. A logistic classifier is trained on these likelihoods and on
-the length of the word; it decides which candidates become spans.
+what the labelers do not see: whether the word is long, mixes capital and small letters, and has its
+digits scattered. It decides which candidates become spans.
 
-Texts are only touched by Spark's own column functions. Fitting works on a table of at most 64 rows.
+Texts are only touched by Spark's own column functions. Fitting works on a table of at most 128 rows.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ SECRET = "secret"
 #: Words of at least 12 letters and digits, with both among them.
 _CANDIDATE = r"(?<![A-Za-z0-9])(?=[A-Za-z0-9]{12})(?=[0-9]*+[A-Za-z])[A-Za-z]*+[0-9][A-Za-z0-9]*+"
 _BEFORE = 24
+#: Matches are placed in blocks of this many first, as a list that grows is copied at each step.
+_BLOCK = 256
 
 #: Access keys by prefix, and long hexadecimal words.
 _SECRET_FORMATS = r"^(?:AKIA[0-9A-Z]{16}|gh[pousr]_?[0-9A-Za-z]{30,}|sk[0-9A-Za-z]{20,}|[0-9a-f]{16,})$"
@@ -40,6 +43,9 @@ _ASSIGNED = r"[=:]\s*[\"']?$"
 LABELERS = ("format", "name", "context", "shape")
 
 
+_SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
+
+
 def _spans(text: Column, pattern: str) -> Column:
     """All matches with start and end in characters, their value, and the characters before them."""
     gaps, values = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -47,8 +53,8 @@ def _spans(text: Column, pattern: str) -> Column:
         F.zip_with(gaps, values, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value"))),
         lambda x: x["value"].isNotNull(),
     )
-    found = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
-    start = F.struct(F.lit(0).alias("at"), found.alias("found"))
+    none = F.array().cast(_SPANS)
+    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
 
     def add(done: Column, x: Column) -> Column:
         begin = done["at"] + F.length(x["gap"])
@@ -57,7 +63,26 @@ def _spans(text: Column, pattern: str) -> Column:
         span = F.struct(begin.alias("start"), end.alias("end"), x["value"].alias("value"), before.alias("before"))
         return F.struct(end.alias("at"), F.concat(done["found"], F.array(span)).alias("found"))
 
-    return F.aggregate(pairs, start, add, lambda done: done["found"])
+    def place(block: Column) -> Column:
+        """The spans of a block from its own start, and its length."""
+        return F.aggregate(block, start, add)
+
+    def cut(pairs: Column) -> Column:
+        begins = F.when(F.size(pairs) > 0, F.sequence(F.lit(1), F.size(pairs), F.lit(_BLOCK)))
+        return F.transform(begins, lambda k: place(F.slice(pairs, k, F.lit(_BLOCK))))
+
+    # As the only element of a list, the matches are found once and not anew for each block.
+    blocks = F.get(F.transform(F.array(pairs), cut), F.lit(0))
+
+    def join(done: Column, block: Column) -> Column:
+        moved = F.transform(
+            block["found"],
+            lambda x: F.struct((x["start"] + done["at"]).alias("start"), (x["end"] + done["at"]).alias("end"), x["value"], x["before"]),
+        )
+        return F.struct((done["at"] + block["at"]).alias("at"), F.concat(done["found"], F.array(moved)).alias("found"))
+
+    whole = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPANS}>").alias("found"))
+    return F.coalesce(F.aggregate(blocks, whole, join, lambda done: F.flatten(done["found"])), none)
 
 
 def _luhn(digits: Column) -> Column:
@@ -85,7 +110,7 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def _votes(x: Column) -> dict[str, Column]:
-    """The labelers' votes on a candidate, and whether it is a long one."""
+    """The labelers' votes on a candidate, then what only the classifier sees of it."""
     letters, digits = (F.length(F.regexp_replace(x["value"], p, "")) for p in ("[^A-Za-z]", "[^0-9]"))
     return {
         "format": x["value"].rlike(_SECRET_FORMATS),
@@ -93,6 +118,8 @@ def _votes(x: Column) -> dict[str, Column]:
         "context": x["before"].rlike(_ASSIGNED),
         "shape": (letters >= 2) & (digits >= 2),
         "long": F.length(x["value"]) >= 18,
+        "cased": x["value"].rlike("[a-z]") & x["value"].rlike("[A-Z]"),
+        "scattered": x["value"].rlike("[0-9][A-Za-z]+[0-9]+[A-Za-z]+[0-9]"),
     }
 
 
@@ -124,7 +151,7 @@ def _reliabilities(rows: list[tuple[list[int], int]]) -> list[float]:
 
 
 def _train(rows: list[tuple[list[int], int]], likely: list[float]) -> list[float]:
-    """Weights of a logistic classifier on votes and length, the last one constant."""
+    """Weights of a logistic classifier on votes and other features, the last one constant."""
     total = sum(n for _, n in rows)
     weights = [0.0] * (len(rows[0][0]) + 1)
     for _ in range(2000):
@@ -203,4 +230,5 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         *(count(kind) for kind in FORMATS),
         F.sha2(listed(fixed).cast("binary"), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        (F.size("spans") > 0).alias("has_personal_data"),
     )
