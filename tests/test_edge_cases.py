@@ -124,6 +124,13 @@ def test_event_time_shifts_offsets(spark):
     assert [t.hour for t in utc] == [8, 10]
 
 
+def test_offsets_beyond_18_hours_are_no_timestamps(spark):
+    feed = messages(spark, [payload(timestamp=f"2025-02-03T10:00:00{zone}") for zone in ("+18:00", "-18:00", "+18:01", "+19:00")])
+    rows = codec.inspect_messages(feed).orderBy("offset").collect()
+    assert [r["reject_reason"] for r in rows] == [None, None, "timestamp", "timestamp"]
+    assert [r["event_time"] is None for r in rows] == [False, False, True, True]
+
+
 def test_repeated_id_one_row_two_alerts(spark):
     plan = run(spark, [payload(amount=3500), payload(amount=4500)])
     stored = plan.ledger_rows.collect()
