@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardstream.operators.ordering import number_rows
@@ -13,7 +13,8 @@ def account_velocity(transactions: DataFrame, length_minutes: int = 10, step_min
 
     Windows include their start and exclude their end; windows without a transaction give no row.
     The length must be a multiple of the step, so that rows can be summed per step first and a
-    busy account reaches the shuffle as one row per step.
+    busy account reaches the shuffle as one row per step. The windows are made after the last
+    shuffle: each step that has transactions gives the windows in which it is the first such step.
     """
     if length_minutes % step_minutes:
         raise ValueError("the window length must be a multiple of the step")
@@ -21,15 +22,29 @@ def account_velocity(transactions: DataFrame, length_minutes: int = 10, step_min
     steps = transactions.groupBy("account_id", F.window("timestamp", step).start.alias("_step")).agg(
         F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_sum")
     )
-    sliding = steps.groupBy("account_id", F.window("_step", length, step).alias("_window")).agg(
-        F.sum("_n").alias("transactions"), F.sum("_sum").cast("decimal(20,2)").alias("amount_sum")
+    back = F.expr(f"INTERVAL '{length_minutes - step_minutes}' MINUTE")
+    span, one = F.expr(f"INTERVAL '{length_minutes}' MINUTE"), F.expr(f"INTERVAL '{step_minutes}' MINUTE")
+    order = Window.partitionBy("account_id").orderBy("_step")
+    # Steps are distinct, so a window holds no more of them than its length has.
+    ahead = F.collect_list(F.struct("_step", "_n", "_sum")).over(order.rowsBetween(0, length_minutes // step_minutes - 1))
+    first = F.greatest(F.col("_step") - back, F.lag("_step").over(order) + one)
+    windows = steps.select("account_id", "_step", first.alias("_first"), ahead.alias("_ahead")).select(
+        "account_id",
+        F.filter("_ahead", lambda s: s["_step"] <= F.col("_step") + back).alias("_ahead"),
+        F.explode(F.sequence("_first", "_step", one)).alias("window_start"),
+    )
+    inside = F.filter("_ahead", lambda s: s["_step"] < F.col("window_start") + span)
+    amounts = F.aggregate(
+        inside,
+        F.lit(None).cast("decimal(30,2)"),
+        lambda total, s: F.coalesce(total + s["_sum"], total, s["_sum"]).cast("decimal(30,2)"),
     )
-    return sliding.select(
+    return windows.select(
         "account_id",
-        F.col("_window.start").alias("window_start"),
-        F.col("_window.end").alias("window_end"),
-        "transactions",
-        "amount_sum",
+        "window_start",
+        (F.col("window_start") + span).alias("window_end"),
+        F.aggregate(inside, F.lit(0).cast("bigint"), lambda total, s: total + s["_n"]).alias("transactions"),
+        amounts.cast("decimal(20,2)").alias("amount_sum"),
     )
 
 
