@@ -159,6 +159,22 @@ def test_progress(spark, tables_small):
     assert sum(r["received"] for r in progress) == read_table(spark, tables_small, "txn_messages").count()
 
 
+def test_one_file_is_decoded_on_all_cores(spark, tables_small, scratch, monkeypatch):
+    """Spark reads a file with one row group in one task; the work on its messages is spread."""
+    parts = []
+
+    def run(store, batch, *args):
+        parts.append(batch.rdd.getNumPartitions())
+        return run_batch(store, batch, *args)
+
+    monkeypatch.setattr(jobs, "run_batch", run)
+    source = FeedSource(kind="files", path=tables_small, file_glob="txn_messages.parquet")
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    jobs.stream_ledger(spark, source, store, os.path.join(scratch, "ckpt"), trigger=ONCE).awaitTermination()
+    assert parts == [max(2, spark.sparkContext.defaultParallelism)]
+    assert store.outcomes().count() == read_table(spark, tables_small, "txn_messages").count()
+
+
 def test_live_series_trailing_hour(spark, tables_small):
     series = catalog.live_last_hour_series(spark, tables_small).collect()
     assert {r["series"] for r in series} <= {"transactions", "fraud_alerts"}
