account_velocity: take window totals from running totals

Symptom: account_velocity spent more CPU on summing its sliding windows than on decoding the messages.
Evidence: over 2,000,000 messages the task CPU time of the last stage was 125 of 234 s; there, filter and aggregate functions were interpreted for each window of each account.
Fix: windows with the same first and last minute share one total, the difference of two running totals of the account, and are listed only afterwards; shuffles and sort order stay as they were.
Effect: at 1 GB of input CPU 1844 -> 1140 s, shuffle 1.39 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 82 -> 51 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 8894 -> 5221 s, shuffle 8.39 -> 7.84 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 4.02 GB, longest task 120 -> 66 s, peak JVM execution memory of a task 403 -> 436 MB; with hot keys, at 1 GB of input CPU 1870 -> 1181 s, shuffle 1.39 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 88 -> 51 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -14,38 +14,52 @@ def account_velocity(transactions: DataFrame, length_minutes: int = 10, step_min
     Windows include their start and exclude their end; windows without a transaction give no row.
     The length must be a multiple of the step, so that rows can be summed per step first and a
     busy account reaches the shuffle as one row per step. The windows are made after the last
-    shuffle: each step that has transactions gives the windows in which it is the first such step.
+    shuffle. All windows with the same first and last step hold the same transactions, so their
+    totals are found once, as differences of the account's running totals.
     """
     if length_minutes % step_minutes:
         raise ValueError("the window length must be a multiple of the step")
-    step, length = f"{step_minutes} minutes", f"{length_minutes} minutes"
-    steps = transactions.groupBy("account_id", F.window("timestamp", step).start.alias("_step")).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_sum")
+    steps = transactions.groupBy("account_id", F.window("timestamp", f"{step_minutes} minutes").start.alias("_step")).agg(
+        F.count(F.lit(1)).alias("_n"), F.count("amount").alias("_amounts"), F.sum("amount").alias("_sum")
+    )
+    back, span, one = (
+        F.expr(f"INTERVAL '{minutes}' MINUTE") for minutes in (length_minutes - step_minutes, length_minutes, step_minutes)
     )
-    back = F.expr(f"INTERVAL '{length_minutes - step_minutes}' MINUTE")
-    span, one = F.expr(f"INTERVAL '{length_minutes}' MINUTE"), F.expr(f"INTERVAL '{step_minutes}' MINUTE")
     order = Window.partitionBy("account_id").orderBy("_step")
-    # Steps are distinct, so a window holds no more of them than its length has.
-    ahead = F.collect_list(F.struct("_step", "_n", "_sum")).over(order.rowsBetween(0, length_minutes // step_minutes - 1))
-    first = F.greatest(F.col("_step") - back, F.lag("_step").over(order) + one)
-    windows = steps.select("account_id", "_step", first.alias("_first"), ahead.alias("_ahead")).select(
-        "account_id",
-        F.filter("_ahead", lambda s: s["_step"] <= F.col("_step") + back).alias("_ahead"),
-        F.explode(F.sequence("_first", "_step", one)).alias("window_start"),
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = steps.select(
+        "*",
+        F.lag("_step").over(order).alias("_previous"),
+        F.struct(
+            F.col("_step").alias("_last"),
+            F.lead("_step").over(order).alias("_next"),
+            F.sum("_n").over(so_far).alias("_n_upto"),
+            F.sum("_amounts").over(so_far).alias("_amounts_upto"),
+            F.coalesce(F.sum("_sum").over(so_far), F.lit(0)).alias("_sum_upto"),
+        ).alias("_upto"),
     )
-    inside = F.filter("_ahead", lambda s: s["_step"] < F.col("window_start") + span)
-    amounts = F.aggregate(
-        inside,
-        F.lit(None).cast("decimal(30,2)"),
-        lambda total, s: F.coalesce(total + s["_sum"], total, s["_sum"]).cast("decimal(30,2)"),
+    # The steps that share a window with this one and are not before it.
+    lasts = F.expr(
+        "collect_list(_upto) OVER (PARTITION BY account_id ORDER BY _step "
+        f"RANGE BETWEEN CURRENT ROW AND INTERVAL '{length_minutes - step_minutes}' MINUTE FOLLOWING)"
     )
-    return windows.select(
-        "account_id",
-        "window_start",
-        (F.col("window_start") + span).alias("window_end"),
-        F.aggregate(inside, F.lit(0).cast("bigint"), lambda total, s: total + s["_n"]).alias("transactions"),
-        amounts.cast("decimal(20,2)").alias("amount_sum"),
+    pairs = running.withColumn("_lasts", lasts).select(
+        "account_id", "_step", "_previous", "_n", "_amounts", "_sum", "_upto", F.inline("_lasts")
     )
+    pairs = pairs.select(
+        "account_id",
+        F.greatest(F.col("_last") - back, F.col("_previous") + one).alias("_from"),
+        F.least(F.col("_step"), F.col("_next") - span).alias("_to"),
+        (F.col("_n_upto") - F.col("_upto._n_upto") + F.col("_n")).alias("transactions"),
+        (F.col("_amounts_upto") - F.col("_upto._amounts_upto") + F.col("_amounts")).alias("_priced"),
+        (F.col("_sum_upto") - F.col("_upto._sum_upto") + F.coalesce("_sum", F.lit(0))).alias("_total"),
+    ).where(F.col("_from") <= F.col("_to"))
+    return pairs.select(
+        "account_id",
+        F.explode(F.sequence("_from", "_to", one)).alias("window_start"),
+        "transactions",
+        F.when(F.col("_priced") > 0, F.col("_total")).cast("decimal(20,2)").alias("amount_sum"),
+    ).select("account_id", "window_start", (F.col("window_start") + span).alias("window_end"), "transactions", "amount_sum")
 
 
 ALERT_DELAY_SQL = """
